@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "neighbors_by_all_attributes": neighbors.neighbors_by_all_attributes,
     "neighbors_by_pairing_text": neighbors.neighbors_by_pairing_text,
     "neighbors_restartable": neighbors.neighbors_restartable,
+    "refresh_neighbors_after_feed": neighbors.refresh_neighbors_after_feed,
     "rating_similarity_pairs": collaborative.rating_similarity_pairs,
     "user_recommendations_item_based": collaborative.user_recommendations_item_based,
     "user_similarity_top": collaborative.user_similarity_top,

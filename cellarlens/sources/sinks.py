@@ -1,7 +1,9 @@
-"""Sinks: typed table writes, JSON records and durable progress markers."""
+"""Sinks: typed table writes, JSON records and committed write attempts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,26 +37,42 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def _marker_schema() -> T.StructType:
-    return T.StructType([T.StructField("portion", T.IntegerType())])
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def mark_finished(spark: SparkSession, path: str, portion: int) -> None:
-    """Durably record that ``portion`` is complete (one small file per portion)."""
-    spark.createDataFrame([(portion,)], _marker_schema()).coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/portion_{portion}")
+def write_attempt(df: DataFrame, base: str) -> str:
+    """Write ``df`` as one attempt of the output at ``base`` and commit it.
 
+    The rows go to a fresh ``attempt=<id>`` folder; only once that write
+    has finished is an empty marker ``_committed/<id>`` created. A crashed
+    attempt leaves an uncommitted folder that readers ignore, and a retry
+    simply writes another attempt, so nothing is ever deleted or rewritten.
+    """
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{base}/attempt={attempt}")
+    fs, marker = _fs(df.sparkSession, f"{base}/_committed/{attempt}")
+    fs.create(marker, False).close()
+    return f"{base}/attempt={attempt}"
 
-def finished_markers(spark: SparkSession, path: str) -> set[int]:
-    """The portions recorded as finished under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+def committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The committed attempt under ``base`` (the first by id), if any.
+
+    Committed attempts of one output hold the same rows, so any serves.
+    """
+    fs, marker_dir = _fs(spark, f"{base}/_committed")
+    if not fs.exists(marker_dir):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
+    return f"{base}/attempt={names[0]}" if names else None
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none if it is missing)."""
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return set()
-    done = set()
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("portion_") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.add(int(name[len("portion_"):]))
-    return done
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
