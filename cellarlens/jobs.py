@@ -56,6 +56,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "neighbors_by_pairing_text": neighbors.neighbors_by_pairing_text,
     "neighbors_restartable": neighbors.neighbors_restartable,
     "refresh_neighbors_after_feed": neighbors.refresh_neighbors_after_feed,
+    "approx_similar_by_ratings": neighbors.approx_similar_by_ratings,
     "rating_similarity_pairs": collaborative.rating_similarity_pairs,
     "user_recommendations_item_based": collaborative.user_recommendations_item_based,
     "user_similarity_top": collaborative.user_similarity_top,
