@@ -28,7 +28,12 @@ def rating_pairs(ratings: DataFrame, wines: DataFrame | None = None,
     are given, pairs whose wine or user is unknown are dropped (semi joins,
     which never multiply rows).
     """
+    # One shuffle: rows are hash-partitioned by (wine_id, user_id), which
+    # already satisfies both steps of the distinct average (per (wine, user,
+    # rating), then per (wine, user)). Pairs spread evenly even when one wine
+    # or one rater holds a large share of the rows.
     pairs = (ratings.where(F.col("rating").isNotNull())
+             .repartition("wine_id", "user_id")
              .groupBy("wine_id", "user_id")
              .agg(F.expr("avg(DISTINCT rating)").alias("value")))
     if wines is not None:

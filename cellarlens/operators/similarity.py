@@ -59,34 +59,60 @@ def _hot_features(vectors: DataFrame, feature: str) -> DataFrame:
                     .cast("int").alias("_salts")))
 
 
+def _pair_sums(joined: DataFrame, upper_only: bool) -> DataFrame:
+    if upper_only:
+        joined = joined.where(F.col("a") < F.col("b"))
+    return joined.select("a", "b", (F.col("wa") * F.col("wb")).alias("_p"))
+
+
 def dot_products(left: DataFrame, right: DataFrame, feature: str = "feature",
-                 key: str = "key", weight: str = "weight", salt: bool = True,
-                 upper_only: bool = False) -> DataFrame:
+                 key: str = "key", weight: str = "weight", upper_only: bool = False) -> DataFrame:
     """Sum of ``weight_a * weight_b`` over shared features for every pair of
     keys ``(a, b)`` with at least one feature in common.
 
-    ``left`` and ``right`` are long vectors with the same columns; pass the
-    same frame twice for all pairs. ``upper_only`` keeps ``a < b`` (for a
-    symmetric result computed once). Output: ``a, b, dot, shared``.
+    A plain equi-join on the feature: use it when one side is small (a set
+    of seeds, which adaptive execution can broadcast after measuring it) or
+    when both are already split by :func:`self_dot_products`. ``upper_only``
+    keeps ``a < b``. Output: ``a, b, dot, shared``.
     """
     lhs = left.select(F.col(key).alias("a"), F.col(feature).alias("_f"), F.col(weight).alias("wa"))
     rhs = right.select(F.col(key).alias("b"), F.col(feature).alias("_f"), F.col(weight).alias("wb"))
-    on = ["_f"]
-    if salt:
-        hot = F.broadcast(_hot_features(right.select(F.col(feature).alias("_f")), "_f"))
-        lhs = (lhs.join(hot, "_f", "left")
-               .withColumn("_salt", F.pmod(F.xxhash64("a"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
-               .drop("_salts"))
-        rhs = (rhs.join(hot, "_f", "left")
-               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-               .drop("_salts"))
-        on = ["_f", "_salt"]
-    joined = lhs.join(rhs, on)
-    if upper_only:
-        joined = joined.where(F.col("a") < F.col("b"))
-    return (joined.groupBy("a", "b")
-            .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"),
-                 F.count(F.lit(1)).alias("shared")))
+    products = _pair_sums(lhs.join(rhs, "_f"), upper_only)
+    return (products.groupBy("a", "b")
+            .agg(F.sum("_p").alias("dot"), F.count(F.lit(1)).alias("shared")))
+
+
+def self_dot_products(vectors: DataFrame, feature: str = "feature", key: str = "key",
+                      weight: str = "weight", upper_only: bool = True) -> DataFrame:
+    """All-pairs dot products of one set of vectors, with hot features split.
+
+    The vectors are hash-partitioned by feature once and checkpointed to
+    the shared folder (which also cuts the lineage of what produced them).
+    Cold features then join within their partitions with no further
+    shuffle. Only the rows of hot features are shuffled again, on
+    ``(feature, salt)``: left rows are spread over the feature's salt values
+    by a hash of the key, right rows are copied to each, so every pair is
+    still produced exactly once. Output: ``a, b, dot, shared``.
+    """
+    from cellarlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(vectors.sparkSession)
+    unit = (vectors.select(F.col(key).alias("_k"), F.col(feature).alias("_f"), F.col(weight).alias("_w"))
+            .repartition("_f").checkpoint(eager=True))
+    hot = F.broadcast(_hot_features(unit, "_f"))
+    marked = unit.join(hot, "_f", "left")
+    cold = marked.where(F.col("_salts").isNull())
+    cold_pairs = _pair_sums(
+        cold.select(F.col("_k").alias("a"), "_f", F.col("_w").alias("wa"))
+        .join(cold.select(F.col("_k").alias("b"), "_f", F.col("_w").alias("wb")), "_f"), upper_only)
+    warm = marked.where(F.col("_salts").isNotNull())
+    left = warm.select(F.col("_k").alias("a"), "_f", F.col("_w").alias("wa"),
+                       F.pmod(F.xxhash64("_k"), F.col("_salts")).cast("int").alias("_salt"))
+    right = warm.select(F.col("_k").alias("b"), "_f", F.col("_w").alias("wb"),
+                        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    hot_pairs = _pair_sums(left.join(right, ["_f", "_salt"]), upper_only)
+    return (cold_pairs.unionByName(hot_pairs).groupBy("a", "b")
+            .agg(F.sum("_p").alias("dot"), F.count(F.lit(1)).alias("shared")))
 
 
 def cosine_pairs(vectors: DataFrame, key: str = "key", feature: str = "feature",
@@ -97,8 +123,7 @@ def cosine_pairs(vectors: DataFrame, key: str = "key", feature: str = "feature",
     similarity, shared``.
     """
     unit = vectors if prenormalized else normalized(vectors, key, weight)
-    unit = unit.select(key, feature, weight)
-    upper = dot_products(unit, unit, feature, key, weight, upper_only=True)
+    upper = self_dot_products(unit, feature, key, weight, upper_only=True)
     mirrored = upper.select(F.col("b").alias("a"), F.col("a").alias("b"), "dot", "shared")
     return (upper.unionByName(mirrored)
             .select("a", "b", F.col("dot").alias("similarity"), "shared"))
@@ -142,15 +167,22 @@ def grouped_top_neighbors(vectors: DataFrame, k: int, key: str = "key", feature:
 
     Output: ``a`` (seed), ``b`` (neighbour), ``similarity``, ``rank``.
     """
+    from cellarlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(vectors.sparkSession)
     unit = normalized(vectors, key, weight).select(key, feature, weight)
+    # Signatures are join keys made of floating-point weights, whose last
+    # bits depend on summation order; they are materialised once so that
+    # every later use sees the same bits.
     signature = (unit.groupBy(key)
                  .agg(F.array_sort(F.collect_list(F.struct(F.col(feature).alias("f"),
-                                                           F.col(weight).alias("w")))).alias("_sig")))
+                                                           F.col(weight).alias("w")))).alias("_sig"))
+                 .checkpoint(eager=True))
     groups = signature.groupBy("_sig").agg(F.min(key).alias("_g"))
     members = signature.join(groups, "_sig").select(key, "_g")
     group_vectors = (groups.select("_g", F.explode("_sig").alias("e"))
                      .select(F.col("_g").alias(key), F.col("e.f").alias(feature), F.col("e.w").alias(weight)))
-    group_pairs = dot_products(group_vectors, group_vectors, feature, key, weight)
+    group_pairs = self_dot_products(group_vectors, feature, key, weight, upper_only=False)
     group_pairs = group_pairs.where(F.round(F.col("dot"), ranking.SCORE_DECIMALS) > 0)
     lowest = ranking.top_k_per_group(members, ["_g"], [F.asc(key)], k + 1, rank_col="_r")
     candidates = (group_pairs.join(lowest.select(F.col("_g").alias("b"), F.col(key).alias("_m")), "b")
