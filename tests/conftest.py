@@ -45,7 +45,9 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        path = Path(data_dir) / f"{name}.parquet"
+        source = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).fetchdf()
 
 
