@@ -21,12 +21,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "cellarlens") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "cellarlens",
+                  local_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``checkpoint_dir`` is only applied when the cluster names none.
+    ``checkpoint_dir`` is only applied when the cluster names none. In
+    local mode all tasks run in the driver's JVM, so ``local_memory`` sizes
+    its heap; on a cluster, memory comes from the cluster's settings.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
