@@ -4,9 +4,11 @@ Khanna summaries), and heavy-hitter wines (mergeable Misra-Gries counters)."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from cellarlens.operators import stats as S
 from cellarlens.plans.popularity import known_pairs
 from cellarlens.sources.tables import Tables
 
+# Executors need not have this package installed: the Python functions of
+# this module run inside tasks, so they travel with the tasks by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.

@@ -4,9 +4,11 @@ table jobs that list what breaks them, instead of rejecting writes."""
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,10 @@ from pyspark.sql import types as T
 from cellarlens.functions import text
 from cellarlens.sources.tables import Tables
 
+# Executors need not have this package installed: the Python functions of
+# this module run inside tasks, so they travel with the tasks by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Declared constraints: (table, column) pairs that must not be null ...
 NOT_NULL = {
     "wines": ["wine_id", "wine_name", "type", "country", "region", "service", "volume"],
