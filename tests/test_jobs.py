@@ -1,4 +1,4 @@
-"""Round trips, brute-force comparisons and laws for jobs without reference SQL."""
+"""Round trips, brute-force comparisons and laws for jobs without an SQL statement of their result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB does on it."""
+"""Every job that has an SQL statement of its result gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf0001, name):
+def test_matches_sql_statement(spark, sf0001, name):
     expected = duckdb_result(sf0001, (SQL_DIR / f"{name}.sql").read_text())
     actual = JOBS[name](spark, sf0001).toPandas()
     assert_same_rows(actual, expected)
