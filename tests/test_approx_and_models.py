@@ -51,12 +51,22 @@ def test_heavy_hitters(spark, sf001, ratings):
         assert abs(e - exact[w]) <= 0.001 * total
 
 
-def test_vote_threshold_estimate(spark, sf001):
+def test_vote_threshold_estimate(spark, sf001, ratings):
+    wines = set(pd.read_parquet(f"{sf001}/wines.parquet").wine_id)
+    users = set(pd.read_parquet(f"{sf001}/wine_users.parquet").user_id)
+    pairs = (ratings.dropna(subset=["rating"]).drop_duplicates()
+             .groupby(["wine_id", "user_id"]).rating.mean().reset_index())
+    pairs = pairs[pairs.wine_id.isin(wines) & pairs.user_id.isin(users)]
+    per_wine = pairs.groupby("wine_id").rating.agg(["size", "mean"])
+    v = np.sort(per_wine["size"].to_numpy())
+    n = len(v)
     row = approx.approx_vote_threshold(spark, sf001).first()
-    exact = spark.read.parquet(f"{sf001}/wine_ratings.parquet")
-    assert row.rated_wines > 0 and row.qualified_wines > 0
-    assert row.m == int(row.m)
-    assert exact.count() > 0
+    assert row.rated_wines == n
+    assert row.c == pytest.approx(per_wine["mean"].mean())
+    target = math.ceil(0.75 * n)
+    ranks = [i + 1 for i, x in enumerate(v) if x == row.m]
+    assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+    assert row.qualified_wines == int((v >= row.m).sum())
 
 
 def test_approx_neighbors_recall_and_exact_scores(spark, sf001):
