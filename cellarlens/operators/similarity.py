@@ -83,7 +83,8 @@ def dot_products(left: DataFrame, right: DataFrame, feature: str = "feature",
 
 
 def self_dot_products(vectors: DataFrame, feature: str = "feature", key: str = "key",
-                      weight: str = "weight", upper_only: bool = True) -> DataFrame:
+                      weight: str = "weight", upper_only: bool = True,
+                      partitioned: bool = False) -> DataFrame:
     """All-pairs dot products of one set of vectors, with hot features split.
 
     The vectors are hash-partitioned by feature once and checkpointed to
@@ -92,13 +93,16 @@ def self_dot_products(vectors: DataFrame, feature: str = "feature", key: str = "
     shuffle. Only the rows of hot features are shuffled again, on
     ``(feature, salt)``: left rows are spread over the feature's salt values
     by a hash of the key, right rows are copied to each, so every pair is
-    still produced exactly once. Output: ``a, b, dot, shared``.
+    still produced exactly once. ``partitioned=True`` says the caller has
+    already done this (the vectors are hash-partitioned by feature and
+    materialised). Output: ``a, b, dot, shared``.
     """
     from cellarlens.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(vectors.sparkSession)
-    unit = (vectors.select(F.col(key).alias("_k"), F.col(feature).alias("_f"), F.col(weight).alias("_w"))
-            .repartition("_f").checkpoint(eager=True))
+    unit = vectors.select(F.col(key).alias("_k"), F.col(feature).alias("_f"), F.col(weight).alias("_w"))
+    if not partitioned:
+        ensure_checkpoint_dir(vectors.sparkSession)
+        unit = unit.repartition("_f").checkpoint(eager=True)
     hot = F.broadcast(_hot_features(unit, "_f"))
     marked = unit.join(hot, "_f", "left")
     cold = marked.where(F.col("_salts").isNull())
