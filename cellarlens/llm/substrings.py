@@ -28,14 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarlens.llm.marks import bitmap, marked
 from cellarlens.llm.runtime import ship_package, stored
 from cellarlens.llm.texts import flat_bytes, gram_hashes, range_hashes, text_blocks, word_hashes, words
 
 WINDOW = 13
 ANCHOR = 5
-#: Bits of the map of shared anchors (16 MB). More anchors only fill it up,
-#: which lets more regions through to the exact search.
-MAP_BITS = 1 << 27
 REGIONS_PER_SHARD = 50_000
 
 
@@ -122,16 +120,8 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> np.ndarray:
             anchor, row, *_ = anchored_regions(block, window)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), block.column("doc_id").take(pa.array(row))], ["anchor", "doc_id"])
 
-    bit = F.pmod("anchor", F.lit(MAP_BITS))
-    cells = (docs.mapInArrow(anchors, "anchor long, doc_id long").groupBy("anchor")
-             .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-             .groupBy(F.bitmap_bucket_number(bit).alias("cell"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
-    out = np.zeros(MAP_BITS // 8 + 4096 * 2, np.uint8)
-    for r in cells:
-        part = np.frombuffer(r["bits"], np.uint8)
-        out[(r["cell"] - 1) * 4096:][:len(part)] = part
-    return out
+    return bitmap(docs.mapInArrow(anchors, "anchor long, doc_id long").groupBy("anchor")
+                  .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"), "anchor")
 
 
 def first_documents(regions: pa.Table, window: int = WINDOW) -> pa.Table:
@@ -174,8 +164,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             anchor, row, start, begin, size, hashes = anchored_regions(block, window)
-            bit = anchor % MAP_BITS
-            kept = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            kept = marked(shared.value, anchor)
             size, begin = size[kept], begin[kept]
             ends = np.cumsum(size)
             content = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - ends + size, size)
