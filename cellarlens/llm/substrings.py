@@ -187,30 +187,34 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document without the words of its repeated windows: doc_id,
-    n_words, n_removed, kept (the other words, one space between them)."""
+    n_words, n_removed, kept (the other words, one space between them), the
+    unchanged text, and ``others``, a struct of the input's further columns."""
     begins = repeated_windows(docs, window)
+    further = [c for c in docs.columns if c not in ("doc_id", "text")]
+    others = (F.struct(*further) if further else F.lit(None).cast("int")).alias("others")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = []
             for text, begin in zip(block.column("text").to_pylist(), block.column("begins")):
-                found = (text or "").encode().split()
+                kept = found = (text or "").encode().split()
                 if begin.is_valid:
                     change = np.zeros(len(found) + window + 1, np.int64)
                     at = np.unique(begin.values.to_numpy())
                     change[at] += 1
                     change[at + window] -= 1
                     kept = [found[i] for i in np.flatnonzero(np.cumsum(change)[:len(found)] == 0)]
-                else:
-                    kept = found
                 rows.append((len(found), len(found) - len(kept), b" ".join(kept).decode()))
             n_words, n_removed, kept = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(begins, "doc_id", "left")
-    return rows.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept string")
+                [block.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string()),
+                 *(block.column(c) for c in ("text", "others"))], names)
+
+    names = ["doc_id", "n_words", "n_removed", "kept", "text", "others"]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", others).join(begins, "doc_id", "left")
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(
+        strip, f"doc_id long, n_words long, n_removed long, kept string, text string, others {kinds['others']}")
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

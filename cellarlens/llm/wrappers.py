@@ -97,13 +97,6 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID:
             self.open.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag not in ("svg", "path"):
-            return
-        if tag not in VOID:
-            self.open.pop()
-
     def handle_endtag(self, tag):
         if tag not in VOID and any(n.tag == tag for n in self.open):
             while self.open.pop().tag != tag:
