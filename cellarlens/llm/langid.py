@@ -11,7 +11,8 @@ documents of each of the ``LANGUAGES`` most frequent languages. Prediction
 covers every text, and depends on the text alone.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0;
-equal texts get equal results; without a labelled document all are ``und``;
+equal texts get equal results; without a labelled document the other texts
+get null;
 other columns of the input are ignored.
 """
 
@@ -114,7 +115,7 @@ class Scorer:
         keys = range_hashes(joined, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends) if model else np.zeros(0, np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.chance = np.array([p for _, p in model]).reshape(-1, len(languages))[order]
+        self.chance = np.array([p for _, p in model]).reshape(len(model), len(languages))[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[keys >> np.uint64(42)] = True
         self.rows: dict[str, int] = {}
@@ -156,11 +157,11 @@ class Scorer:
             result[order[done]] = scale[done] + np.log(np.maximum(now[done], 1e-300))
         return result
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
         """Each text's likeliest language and its share of the probability."""
         found = [find_words((t or "").lower()) for t in texts]
         if not self.languages:
-            return [(UNKNOWN, 0.0)] * len(texts)
+            return [(None if words else UNKNOWN, 0.0) for words in found]
         if len(self.rows) > MEMORY:
             self.rows, self.scores = {}, self.scores[:0]
         new = list(set().union(*found).difference(self.rows))

@@ -175,7 +175,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  block.column("doc_id").take(pa.array(row[kept])), pa.array(start[kept]), packed],
                 ["region", "anchor", "doc_id", "start", "words"])
 
-    regions = stored(docs.mapInArrow(cut, "region long, anchor long, doc_id long, start long, words binary"), "regions")
+    # cut twice, which takes less than to store every region's words
+    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, start long, words binary")
     distinct = stored(regions.groupBy("region", "anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("most")), "distinct_regions")
     shards = 1 + distinct.count() // REGIONS_PER_SHARD
     found = stored(distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
