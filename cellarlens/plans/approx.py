@@ -1,14 +1,9 @@
 """Approximate summaries cheap enough for the whole rating table: distinct
 raters (HyperLogLog++), rating quantiles and the vote threshold (Greenwald-
-Khanna summaries), and heavy-hitter wines (mergeable Misra-Gries counters)."""
+Khanna summaries), and heavy-hitter wines (a frequent-items sketch)."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +11,12 @@ from cellarlens.operators import stats as S
 from cellarlens.plans.popularity import known_pairs
 from cellarlens.sources.tables import Tables
 
-# Executors need not have this package installed: the Python functions of
-# this module run inside tasks, so they travel with the tasks by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
-# Counters per Misra-Gries summary: an estimate is low by at most T / (k + 1).
-HEAVY_COUNTERS = 2000
+# Values that the frequent-items sketch follows at a time.
+HEAVY_COUNTERS = 10000
 # Report wines whose estimate reaches this share of all rows.
 HEAVY_SHARE = 0.0095
 
@@ -57,33 +48,13 @@ def approx_vote_threshold(spark: SparkSession, data_dir: str, q: float = 0.75) -
                         qualified.scalar().cast("long").alias("qualified_wines"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One partition's Misra-Gries summary of ``wine_id`` (at most k counters)."""
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = counts.add(batch["wine_id"].value_counts(), fill_value=0)
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    yield pd.DataFrame({"wine_id": counts.index.astype("int64"), "count": counts.values.astype("int64")})
-
-
-def heavy_hitters(values: DataFrame, k: int = HEAVY_COUNTERS, share: float = HEAVY_SHARE) -> DataFrame:
-    """Values holding at least ``share`` of all rows, with estimated counts.
-
-    Every partition keeps at most ``k`` counters in one pass; the partition
-    summaries are merged by adding counters and subtracting the (k+1)-th
-    largest sum, which keeps the error of every estimate below T / (k + 1).
-    """
-    summaries = values.select("wine_id").mapInPandas(lambda it: _misra_gries(it, k),
-                                                     "wine_id long, count long")
-    summed = summaries.groupBy("wine_id").agg(F.sum("count").alias("count"))
-    cut = summed.orderBy(F.desc("count")).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
-    total = values.agg(F.count(F.lit(1))).scalar()
-    return (summed.withColumn("est_rows", (F.col("count") - cut).cast("long"))
-            .where(F.col("est_rows") >= total * F.lit(share))
-            .select("wine_id", "est_rows"))
+def heavy_hitters(values: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Values holding at least ``share`` of all rows, with estimated counts, from
+    one frequent-items sketch in one pass."""
+    most = int(1 / share) + 1  # no more values can hold that share
+    sketch = values.agg(F.expr(f"approx_top_k(wine_id, {2 * most}, {HEAVY_COUNTERS})").alias("top"), F.count("*").alias("total"))
+    return (sketch.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * F.lit(share))
+            .select(F.col("item").alias("wine_id"), F.col("count").alias("est_rows")))
 
 
 def approx_heavy_hitter_wines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,14 +83,14 @@ def preview_wines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return Tables(spark, data_dir).wines.orderBy("wine_id").limit(n)
 
 
-def find_wine_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def find_wine_by_name(spark: SparkSession, data_dir: str, name: str | None = C.FIRST_WINE) -> DataFrame:
     """The wine whose name equals ``name`` exactly (the lowest id if
-    several), all columns as stored; no match gives no rows. ``name=None``
-    looks up the catalogue's first wine by its own name."""
+    several), all columns as stored; no match gives no rows. Without a
+    ``name`` it looks up the catalogue's first wine by its own name."""
     from cellarlens.plans.similar import default_seed_name
 
     wines = Tables(spark, data_dir).wines
-    names = default_seed_name(wines) if name is None else C.seed_names(spark, name)
+    names = default_seed_name(wines) if name is C.FIRST_WINE else C.seed_names(spark, name)
     seeds = C.find_seeds(wines, names)
     return wines.join(seeds.select(F.col("seed_id").alias("wine_id")), "wine_id", "left_semi")
 

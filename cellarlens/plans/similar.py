@@ -78,7 +78,7 @@ def default_seed_name(wines: DataFrame) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, wines: DataFrame, seed_name) -> DataFrame:
-    names = default_seed_name(wines) if seed_name is None else C.seed_names(spark, seed_name)
+    names = default_seed_name(wines) if seed_name is C.FIRST_WINE else C.seed_names(spark, seed_name)
     return C.find_seeds(wines, names)
 
 
@@ -91,11 +91,11 @@ def ratings_for_seeds(spark: SparkSession, t: Tables, seeds: DataFrame, k: int)
     return rank_for_seeds(wines, seeds, sims, k, keep_seed=True, vector_ids=rated)
 
 
-def similar_by_ratings(spark: SparkSession, data_dir: str, seed_name: str | None = None,
+def similar_by_ratings(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE,
                        k: int = 10) -> DataFrame:
     """The ``k`` wines whose ratings are most like the seed's (item-item
     cosine over raters). The seed itself is listed with score 0; unrated
-    wines have a null score and rank last. ``seed_name=None`` uses the
+    wines have a null score and rank last. Without a ``seed_name`` it uses the
     catalogue's first wine."""
     t = Tables(spark, data_dir)
     ranked = ratings_for_seeds(spark, t, _resolve(spark, t.wines, seed_name), k)
@@ -119,7 +119,7 @@ def similar_by_ratings_batch(spark: SparkSession, data_dir: str, seed_names=None
             .select("seed_name", "wine_id", "wine_name", "similarity", "rank"))
 
 
-def similar_by_ratings_all(spark: SparkSession, data_dir: str, seed_name: str | None = None) -> DataFrame:
+def similar_by_ratings_all(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE) -> DataFrame:
     """Every catalogue wine with its rating similarity to one seed, ranked
     1..n (seed 0, no shared rater 0, unrated null and last)."""
     t = Tables(spark, data_dir)
@@ -152,7 +152,7 @@ def _count_vectors(counts: DataFrame) -> DataFrame:
                          F.col("count").cast("double").alias("weight"))
 
 
-def similar_by_region_tokens(spark: SparkSession, data_dir: str, seed_name: str | None = None,
+def similar_by_region_tokens(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE,
                              k: int = 10) -> DataFrame:
     """Wines whose attribute tokens are most like the seed's under the
     letter-spaced preparation, where only region tokens survive."""
@@ -163,7 +163,7 @@ def similar_by_region_tokens(spark: SparkSession, data_dir: str, seed_name: str
             .select("wine_id", "wine_name", "similarity", "rank"))
 
 
-def similar_by_all_attributes(spark: SparkSession, data_dir: str, seed_name: str | None = None,
+def similar_by_all_attributes(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE,
                               k: int = 10) -> DataFrame:
     """Wines sharing the most normalized type, country, region, producer,
     grape and pairing tokens with the seed (cosine of token counts)."""
@@ -174,7 +174,7 @@ def similar_by_all_attributes(spark: SparkSession, data_dir: str, seed_name: str
             .select("wine_id", "wine_name", "similarity", "rank"))
 
 
-def similar_by_pairing_text(spark: SparkSession, data_dir: str, seed_name: str | None = None,
+def similar_by_pairing_text(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE,
                             k: int = 10) -> DataFrame:
     """Wines whose food-pairing text is most like the seed's by TF-IDF
     cosine; the pairing text is returned as stored."""

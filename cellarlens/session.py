@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "cellarlens",
                   local_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
@@ -34,7 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config("spark.driver.memory", local_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:  # otherwise the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)

@@ -1,73 +1,27 @@
 """Continuous import of upload files with Structured Streaming.
 
-Each micro-batch parses the lines of files not imported before and appends
-their typed rows, quarantined lines and per-file summary to logs under the
-job folder (one folder per micro-batch, replaced if the batch is replayed).
-A file counts as imported once its summary is committed, so a restarted
-query never loads a file twice. The merged wine, user and rating tables are
-then built from the stored tables plus every logged row - the same merge as
-the batch import, so ids and last-line-wins come out identical.
-
-Each upload file is expected to arrive whole within one source file, as a
-file drop does, so that its header travels with its lines.
+Each micro-batch appends its raw lines to a log under the job folder (one
+folder per micro-batch, replaced if the batch is replayed); the stream's
+checkpoint sees to it that no delivered file is read twice. A large upload file
+may be spread over several deliveries, in any order, so lines are parsed only
+once all of them are there: the quarantine, the summary and the merged
+wine, user and rating tables come from the whole log by the batch import, and
+so come out the same.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarlens import session
 from cellarlens.plans import imports as IM
-from cellarlens.sources import sinks
-from cellarlens.sources import uploads as U
-from cellarlens.sources.tables import WINE_RATINGS, WINE_USERS, WINES, Tables
+from cellarlens.sources.tables import UPLOAD_LINES, Tables
 from cellarlens.streaming import sources as SS
 
-SUMMARY = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("lines", T.LongType()), T.StructField("skipped", T.LongType()),
-    T.StructField("loaded", T.LongType()), T.StructField("rejected", T.LongType()),
-])
-REJECTS = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
-_LINE_KEYS = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-LINE_SCHEMAS = {kind: T.StructType(_LINE_KEYS + list(schema.fields)) for kind, schema in U.KINDS.items()}
-_LOG_NAMES = {"wines.csv": "wine_lines", "users.csv": "user_lines", "ratings.csv": "rating_lines"}
-
 
-def import_batch(spark: SparkSession, base: str, lines: DataFrame, batch_id: int) -> None:
-    """Parse one micro-batch of upload lines and append it to the logs."""
-    done = SS.read_log(spark, f"{base}/summary", SUMMARY, before=batch_id).select("file_name")
-    fresh = lines.join(done, "file_name", "left_anti")
-    classified = U.classify(fresh).persist()
-    try:
-        for kind, log in _LOG_NAMES.items():
-            SS.write_batch(U.typed_rows(classified, kind), f"{base}/{log}", batch_id)
-        SS.write_batch(U.rejects(classified), f"{base}/upload_rejects", batch_id)
-        # The summary is written last: it is what marks the files imported.
-        SS.write_batch(U.file_summary(classified), f"{base}/summary", batch_id)
-    finally:
-        classified.unpersist()
-
-
-def merged_tables(spark: SparkSession, data_dir: str, base: str) -> IM.ImportResult:
-    """The stored tables merged with every imported row so far."""
-    t = Tables(spark, data_dir)
-    logged = {kind: SS.read_log(spark, f"{base}/{log}", LINE_SCHEMAS[kind]) for kind, log in _LOG_NAMES.items()}
-    wine_lines = logged["wines.csv"]
-    assigned = IM.assign_ids(wine_lines, t.wines)
-    return IM.ImportResult(
-        summary=SS.read_log(spark, f"{base}/summary", SUMMARY),
-        rejects=SS.read_log(spark, f"{base}/upload_rejects", REJECTS),
-        assigned=assigned,
-        wines=IM.merge_wines(t.wines, wine_lines, assigned),
-        users=IM.merge_users(t.wine_users, logged["users.csv"]),
-        ratings=IM.merge_ratings(t.wine_ratings, logged["ratings.csv"]),
-    )
+def imported_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every line delivered so far; lines delivered again count once."""
+    return SS.read_log(spark, f"{base}/lines", UPLOAD_LINES).dropDuplicates(["file_name", "line_no"])
 
 
 def stream_import_uploads(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -75,15 +29,10 @@ def stream_import_uploads(spark: SparkSession, data_dir: str, path: str | None =
     """Import upload files as they arrive; afterwards write the merged
     tables and the quarantine, and return the per-file summary."""
     base = path or session.output_path(spark, "stream_import_uploads")
-    from cellarlens.streaming.sources import stream_table
-
-    lines = stream_table(spark, data_dir, "upload_lines", max_files_per_trigger)
-    query = (lines.writeStream.foreachBatch(lambda df, bid: import_batch(spark, base, df, bid))
+    lines = SS.stream_table(spark, data_dir, "upload_lines", max_files_per_trigger)
+    query = (lines.writeStream.foreachBatch(lambda df, batch_id: SS.write_batch(df, f"{base}/lines", batch_id))
              .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    result = merged_tables(spark, data_dir, base)
-    sinks.write_table(result.wines, f"{base}/tables/wines", schema=WINES)
-    sinks.write_table(result.users, f"{base}/tables/wine_users", schema=WINE_USERS)
-    sinks.write_table(result.ratings, f"{base}/tables/wine_ratings", schema=WINE_RATINGS)
-    sinks.write_table(result.rejects, f"{base}/tables/upload_rejects", schema=REJECTS)
-    return result.summary.select(*SUMMARY.fieldNames()).where(F.col("file_name").isNotNull())
+    t = Tables(spark, data_dir)
+    result = IM.import_delivery(imported_lines(spark, base), t.wines, t.wine_users, t.wine_ratings)
+    return IM.write_import(spark, result, f"{base}/tables")

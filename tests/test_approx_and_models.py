@@ -92,3 +92,12 @@ def test_factor_model_beats_the_mean(spark, sf001):
     assert model <= 0.9 * baseline, (model, baseline)
     # held-out pairs are exactly those with (wine_id + user_id) % 10 == 0 seen elsewhere
     assert ((held.wine_id + held.user_id) % 10 == 0).all()
+
+
+def test_top_wines_were_not_rated(spark, sf0001):
+    from cellarlens.plans import factors
+
+    top = factors.factor_model_top_wines(spark, sf0001)
+    rated = spark.read.parquet(f"{sf0001}/wine_ratings.parquet").where("rating is not null")
+    assert top.join(rated, ["user_id", "wine_id"], "left_semi").isEmpty()
+    assert top.groupBy("user_id").count().where("count > 10").isEmpty()

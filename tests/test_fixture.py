@@ -110,3 +110,11 @@ def test_region_pair_with_hyphen(spark, fx):
     got = {(r.seed_id, r.wine_id): round(r.similarity, 6)
            for r in neighbors.neighbors_by_region_tokens(spark, fx).collect()}
     assert got[(3, 4)] == 0.5
+
+
+def test_null_name_matches_nothing(spark, sf0001):
+    from cellarlens.plans import catalog, similar
+
+    assert catalog.find_wine_by_name(spark, sf0001, None).isEmpty()
+    for job in (similar.similar_by_ratings, similar.similar_by_region_tokens, similar.similar_by_pairing_text):
+        assert job(spark, sf0001, None).isEmpty()
