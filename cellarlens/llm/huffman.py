@@ -36,6 +36,8 @@ from cellarlens.session import output_path
 END_ID = 2
 MAX_BITS = 18
 STRETCH = 256
+#: Text in a block, which bounds what coding and decoding hold in memory.
+BLOCK_BYTES = 1 << 20
 BLOCK_COLUMNS = "part int, block long, doc_id array<long>, n_tokens array<long>"
 
 
@@ -130,7 +132,7 @@ def token_blocks(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None =
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, block in enumerate(text_blocks(batches)):
+        for number, block in enumerate(text_blocks(batches, limit=BLOCK_BYTES)):
             ids = [np.append(encode(shared.value, t), np.uint32(end_id)) for t in block.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([number], pa.int64()),
@@ -195,7 +197,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 sizes = np.array(row["n_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 ids = decode_ids(row["payload"], np.array(row["checkpoints"], np.int64), int(ends[-1]), packed)
