@@ -23,25 +23,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarlens.operators import ranking
+from cellarlens.operators import joins, ranking
 
 # A feature is hot when it holds more than this many vector rows ...
 SALT_CHUNK = 2000
 # ... or more than this share of all rows; the hot list therefore never has
 # more than 1 / HOT_SHARE rows and can be broadcast.
 HOT_SHARE = 1.0 / 10000
-# Upper bound on the pieces a hot feature's left rows are split into.
-MAX_SALT = 256
 
 
-def normalized(vectors: DataFrame, key: str = "key", weight: str = "weight") -> DataFrame:
+def normalized(vectors: DataFrame, key: str = "key", weight: str = "weight",
+               known: DataFrame | None = None, short: bool = False) -> DataFrame:
     """Divide each weight by the Euclidean norm of its key's vector.
 
     Also returns ``norm`` so callers can tell a zero vector from an absent
-    one.
+    one. With ``known`` (a table with the column ``key``) only vectors of
+    those keys are returned; they are selected among the norms, one row per
+    key, not among the vectors' rows. A vector may hold a large share of all
+    rows unless ``short`` says that none does, as for texts.
     """
     norms = vectors.groupBy(key).agg(F.sqrt(F.sum(F.col(weight) * F.col(weight))).alias("norm"))
-    return (vectors.join(norms, key)
+    if known is not None:
+        norms = norms.join(known.select(key), key, "left_semi")
+    joined = vectors.join(norms, key) if short else joins.spread_join(vectors, norms, key)
+    return (joined
             .withColumn(weight, F.coalesce(F.try_divide(F.col(weight), F.col("norm")), F.lit(0.0))))
 
 
@@ -55,8 +60,7 @@ def _hot_features(vectors: DataFrame, feature: str) -> DataFrame:
     total = vectors.agg(F.count(F.lit(1))).scalar()
     threshold = F.greatest(F.lit(SALT_CHUNK).cast("double"), total * F.lit(HOT_SHARE))
     return (degree.where(F.col("_deg") > threshold)
-            .select(feature, F.least(F.ceil(F.col("_deg") / F.lit(SALT_CHUNK)), F.lit(MAX_SALT))
-                    .cast("int").alias("_salts")))
+            .select(feature, F.ceil(F.col("_deg") / F.lit(SALT_CHUNK)).cast("int").alias("_salts")))
 
 
 def _pair_sums(joined: DataFrame, upper_only: bool) -> DataFrame:
@@ -66,18 +70,27 @@ def _pair_sums(joined: DataFrame, upper_only: bool) -> DataFrame:
 
 
 def dot_products(left: DataFrame, right: DataFrame, feature: str = "feature",
-                 key: str = "key", weight: str = "weight", upper_only: bool = False) -> DataFrame:
+                 key: str = "key", weight: str = "weight", upper_only: bool = False,
+                 split_hot: bool = False) -> DataFrame:
     """Sum of ``weight_a * weight_b`` over shared features for every pair of
     keys ``(a, b)`` with at least one feature in common.
 
-    A plain equi-join on the feature: use it when one side is small (a set
-    of seeds, which adaptive execution can broadcast after measuring it) or
-    when both are already split by :func:`self_dot_products`. ``upper_only``
-    keeps ``a < b``. Output: ``a, b, dot, shared``.
+    A plain equi-join on the feature suits a small ``left`` (one seed, which
+    adaptive execution can broadcast after measuring it). For many seeds,
+    ``split_hot`` deals the right rows of each hot feature over several tasks
+    and copies its left rows to them. ``upper_only`` keeps ``a < b``.
+    Output: ``a, b, dot, shared``.
     """
     lhs = left.select(F.col(key).alias("a"), F.col(feature).alias("_f"), F.col(weight).alias("wa"))
     rhs = right.select(F.col(key).alias("b"), F.col(feature).alias("_f"), F.col(weight).alias("wb"))
-    products = _pair_sums(lhs.join(rhs, "_f"), upper_only)
+    on = ["_f"]
+    if split_hot:
+        on = ["_f", "_salt"]
+        hot = F.broadcast(_hot_features(rhs, "_f"))
+        salts = F.coalesce("_salts", F.lit(1))
+        lhs = lhs.join(hot, "_f", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        rhs = rhs.join(hot, "_f", "left").withColumn("_salt", F.pmod(F.xxhash64("b"), salts).cast("int"))
+    products = _pair_sums(lhs.join(rhs, on), upper_only)
     return (products.groupBy("a", "b")
             .agg(F.sum("_p").alias("dot"), F.count(F.lit(1)).alias("shared")))
 
@@ -134,17 +147,20 @@ def cosine_pairs(vectors: DataFrame, key: str = "key", feature: str = "feature",
 
 
 def seeded_cosine(vectors: DataFrame, seeds: DataFrame, key: str = "key", feature: str = "feature",
-                  weight: str = "weight", prenormalized: bool = False) -> DataFrame:
+                  weight: str = "weight", prenormalized: bool = False, many: bool = False) -> DataFrame:
     """Cosine between each seed key and every key sharing a feature with it.
 
     ``seeds`` has a ``seed_id`` column of keys. The seeds' vectors are
     selected before the join, so only rows that share a feature with some
-    seed are ever paired. Output: ``seed_id, key, similarity``.
+    seed are ever paired. ``many`` says that the seeds may be a large share of
+    all keys, with long vectors and hot features among them. Vectors that are
+    not ``prenormalized`` must be short. Output: ``seed_id, key, similarity``.
     """
-    unit = vectors if prenormalized else normalized(vectors, key, weight)
+    unit = vectors if prenormalized else normalized(vectors, key, weight, short=True)
     unit = unit.select(key, feature, weight)
-    seed_vectors = unit.join(seeds.select(F.col("seed_id").alias(key)).distinct(), key)
-    dots = dot_products(seed_vectors, unit, feature, key, weight)
+    seed_keys = seeds.select(F.col("seed_id").alias(key)).distinct()
+    seed_vectors = joins.spread_join(unit, seed_keys, key) if many else unit.join(seed_keys, key)
+    dots = dot_products(seed_vectors, unit, feature, key, weight, split_hot=many)
     return dots.select(F.col("a").alias("seed_id"), F.col("b").alias(key), F.col("dot").alias("similarity"))
 
 
@@ -174,7 +190,7 @@ def grouped_top_neighbors(vectors: DataFrame, k: int, key: str = "key", feature:
     from cellarlens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(vectors.sparkSession)
-    unit = normalized(vectors, key, weight).select(key, feature, weight)
+    unit = normalized(vectors, key, weight, short=True).select(key, feature, weight)
     # Signatures are join keys made of floating-point weights, whose last
     # bits depend on summation order; they are materialised once so that
     # every later use sees the same bits.
@@ -183,17 +199,32 @@ def grouped_top_neighbors(vectors: DataFrame, k: int, key: str = "key", feature:
                                                            F.col(weight).alias("w")))).alias("_sig"))
                  .checkpoint(eager=True))
     groups = signature.groupBy("_sig").agg(F.min(key).alias("_g"))
-    members = signature.join(groups, "_sig").select(key, "_g")
+    members = signature.join(groups, "_sig").select(F.col(key).alias("_k"), "_g")
     group_vectors = (groups.select("_g", F.explode("_sig").alias("e"))
                      .select(F.col("_g").alias(key), F.col("e.f").alias(feature), F.col("e.w").alias(weight)))
     group_pairs = self_dot_products(group_vectors, feature, key, weight, upper_only=False)
-    group_pairs = group_pairs.where(F.round(F.col("dot"), ranking.SCORE_DECIMALS) > 0)
-    lowest = ranking.top_k_per_group(members, ["_g"], [F.asc(key)], k + 1, rank_col="_r")
-    candidates = (group_pairs.join(lowest.select(F.col("_g").alias("b"), F.col(key).alias("_m")), "b")
-                  .select(F.col("a").alias("_ga"), "_m", F.col("dot").alias("similarity")))
-    best = ranking.top_k_per_group(candidates, ["_ga"],
-                                   [ranking.rounded_desc("similarity"), F.asc("_m")], k + 1, rank_col="_r")
-    per_seed = (members.join(best, members["_g"] == best["_ga"])
-                .where(F.col(key) != F.col("_m"))
-                .select(F.col(key).alias("a"), F.col("_m").alias("b"), "similarity"))
-    return ranking.top_k_per_group(per_seed, ["a"], [ranking.rounded_desc("similarity"), F.asc("b")], k)
+    return member_lists(members, group_pairs.select("a", "b", F.col("dot").alias("similarity")), k)
+
+
+def member_lists(members: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """Neighbour lists of single keys from the similarities of their groups.
+
+    ``members`` (``_k, _g``) names the group of every key, after its lowest
+    key; all keys of a group have the same vector. ``near`` (``a, b,
+    similarity``) holds for every group at least its own similarity to itself
+    and its best ``k`` other groups. Each group gets one list of ``k + 1``
+    keys, from which every member takes those that are not itself. Output:
+    ``a, b, similarity, rank``.
+    """
+    near = near.where(F.round("similarity", ranking.SCORE_DECIMALS) > 0)
+    lowest = ranking.top_k_per_group(members, ["_g"], [F.asc("_k")], k + 1, rank_col="_r")
+    candidates = (near.join(lowest.select(F.col("_g").alias("b"), F.col("_k").alias("_m")), "b")
+                  .select(F.col("a").alias("_g"), "_m", "similarity"))
+    best = ranking.top_k_per_group(candidates, ["_g"], [ranking.rounded_desc("similarity"), F.asc("_m")], k + 1,
+                                   rank_col="_r")
+    lists = best.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("_r", "_m", "similarity"))).alias("_list"))
+    others = F.slice(F.filter("_list", lambda e: e["_m"] != F.col("_k")), 1, k)
+    return (joins.spread_join(members, lists, "_g")
+            .select(F.col("_k").alias("a"), F.posexplode(others).alias("_p", "_e"))
+            .select("a", F.col("_e._m").alias("b"), F.col("_e.similarity").alias("similarity"),
+                    (F.col("_p") + 1).cast("int").alias("rank")))

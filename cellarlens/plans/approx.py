@@ -1,5 +1,5 @@
 """Approximate summaries cheap enough for the whole rating table: distinct
-raters (HyperLogLog++), rating quantiles and the vote threshold (Greenwald-
+raters (HyperLogLog), rating quantiles and the vote threshold (Greenwald-
 Khanna summaries), and heavy-hitter wines (a frequent-items sketch)."""
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from cellarlens.operators import stats as S
 from cellarlens.plans.popularity import known_pairs
 from cellarlens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the buckets of the distinct-count sketch (standard error about 0.8%).
+# The sketch starts small, so wines with few raters take little memory.
+DISTINCT_BUCKETS = 14
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 # Values that the frequent-items sketch follows at a time.
@@ -25,7 +26,7 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per wine with a non-null rating."""
     ratings = Tables(spark, data_dir).wine_ratings.where(F.col("rating").isNotNull())
     return ratings.groupBy("wine_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("raters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_BUCKETS)).cast("long").alias("raters"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

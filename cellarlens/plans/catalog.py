@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarlens import session
 from cellarlens.operators import catalog as C
 from cellarlens.operators import pairs as P
-from cellarlens.operators import ranking
+from cellarlens.operators import joins, ranking
 from cellarlens.operators import stats as S
 from cellarlens.sources import sinks
 from cellarlens.sources.tables import CATALOG_TABLES, SCHEMAS, Tables
@@ -32,7 +32,7 @@ def wine_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cat = C.wine_catalog(t.wines, t.wine_grape, t.wine_harmonization)
     ratings = t.wine_ratings.where(F.col("rating").isNotNull()).select("wine_id", "rating")
-    return cat.join(ratings, "wine_id").select(*C.CATALOG_COLUMNS, "rating")
+    return joins.spread_join(ratings, cat, "wine_id").select(*C.CATALOG_COLUMNS, "rating")
 
 
 def wine_user_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def wine_user_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cat = C.wine_catalog(t.wines, t.wine_grape, t.wine_harmonization)
     ratings = t.wine_ratings.where(F.col("rating").isNotNull())
-    return (cat.join(ratings, "wine_id").join(t.wine_users, "user_id")
+    of_users = joins.spread_join(ratings, t.wine_users, "user_id")
+    return (joins.spread_join(of_users, cat, "wine_id", counts=joins.key_counts(ratings, "wine_id"))
             .select(*C.CATALOG_COLUMNS, "rating", "user_id", "user_name", "gender", "profession", "age"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarlens.functions import text
+from cellarlens.operators import joins
 from cellarlens.sources.tables import Tables
 
 # Executors need not have this package installed: the Python functions of
@@ -131,7 +132,8 @@ def orphan_ratings_of(ratings: DataFrame, wines: DataFrame, users: DataFrame) ->
     """Ratings whose wine or user is unknown, with which one is missing."""
     known_w = wines.select("wine_id").distinct().withColumn("_w", F.lit(True))
     known_u = users.select("user_id").distinct().withColumn("_u", F.lit(True))
-    flagged = ratings.join(known_w, "wine_id", "left").join(known_u, "user_id", "left")
+    flagged = joins.spread_join(ratings, known_w, "wine_id", "left")
+    flagged = joins.spread_join(flagged, known_u, "user_id", "left", counts=joins.key_counts(ratings, "user_id"))
     missing = (F.when(F.col("_w").isNull() & F.col("_u").isNull(), "both")
                .when(F.col("_w").isNull(), "wine").when(F.col("_u").isNull(), "user"))
     return (flagged.withColumn("missing", missing).where(F.col("missing").isNotNull())

@@ -10,9 +10,10 @@ a list whose size depends on ``k`` only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellarlens import session
 from cellarlens.operators import catalog as C
 from cellarlens.operators import pairs as P
 from cellarlens.operators import ranking
@@ -21,13 +22,18 @@ from cellarlens.plans import features
 from cellarlens.sources.tables import Tables
 
 
-def rating_vectors(wines: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rating vectors of catalogue wines: ``key=wine_id, feature=user_id, weight``."""
-    pairs = P.rating_pairs(ratings, wines=wines)
+def pair_vectors(pairs: DataFrame) -> DataFrame:
+    """Rating pairs as wine vectors: ``key=wine_id, feature=user_id, weight``."""
     return pairs.select(F.col("wine_id").alias("key"), F.col("user_id").alias("feature"),
                         F.col("value").alias("weight"))
 
 
+def unit_rating_vectors(wines: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating vectors of catalogue wines, divided by their norms."""
+    return SIM.normalized(pair_vectors(P.rating_pairs(ratings)), known=wines.select(F.col("wine_id").alias("key"))
+                          ).select("key", "feature", "weight")
+
+
 def _lowest_ids(ids: DataFrame, n: int):
     """The ``n`` lowest wine ids of ``ids`` as one array (a scalar subquery
     whose size is bounded by ``n``)."""
@@ -84,13 +90,37 @@ def _resolve(spark: SparkSession, wines: DataFrame, seed_name) -> DataFrame:
 
 def ratings_for_seeds(spark: SparkSession, t: Tables, seeds: DataFrame, k: int) -> DataFrame:
     wines = t.wines
-    vectors = rating_vectors(wines, t.wine_ratings)
+    session.ensure_checkpoint_dir(spark)
+    vectors = unit_rating_vectors(wines, t.wine_ratings).checkpoint(eager=True)
     rated = vectors.select(F.col("key").alias("wine_id")).distinct()
     seeds = seeds.join(rated.select(F.col("wine_id").alias("seed_id")), "seed_id", "left_semi")
-    sims = SIM.seeded_cosine(vectors, seeds)
+    sims = SIM.seeded_cosine(vectors, seeds, prenormalized=True, many=True)
     return rank_for_seeds(wines, seeds, sims, k, keep_seed=True, vector_ids=rated)
 
 
+def similarity_to_seed(wines: DataFrame, ratings: DataFrame, seed: DataFrame) -> DataFrame:
+    """``wines`` with the ``similarity`` of their ratings to those of one seed.
+
+    The seed itself and wines that share no rater with it have 0, unrated wines
+    null; a seed that is missing or unrated gives no rows. One pass over the
+    ratings: each pair gets the seed's value from the same rater (a rater has
+    at most one pair per wine), then one sum per wine gives its norm and its
+    product with the seed. That small table is kept, the ratings are not read again.
+    """
+    session.ensure_checkpoint_dir(wines.sparkSession)
+    seed_id = seed.select(F.min("seed_id")).scalar()
+    marked = P.rating_pairs(ratings).withColumn("_seed", F.when(F.col("wine_id") == seed_id, F.col("value")))
+    beside = marked.withColumn("_seed", F.max("_seed").over(Window.partitionBy("user_id")))
+    sums = (beside.groupBy("wine_id")
+            .agg(F.sum(F.col("value") * F.col("value")).alias("_sq"), F.sum(F.col("value") * F.col("_seed")).alias("_dot"),
+                 F.max(F.col("wine_id") == seed_id).alias("_is_seed")).checkpoint(eager=True))
+    seed_sq = sums.where("_is_seed").select(F.max("_sq")).scalar()
+    cosine = F.coalesce(F.try_divide(F.col("_dot"), F.sqrt("_sq") * F.sqrt(seed_sq)), F.lit(0.0))
+    return (wines.where(seed_sq.isNotNull()).join(sums, "wine_id", "left")
+            .withColumn("similarity", F.when(F.col("_is_seed"), 0.0).when(F.col("_sq").isNotNull(), cosine))
+            .drop("_sq", "_dot", "_is_seed"))
+
+
 def similar_by_ratings(spark: SparkSession, data_dir: str, seed_name: str | None = C.FIRST_WINE,
                        k: int = 10) -> DataFrame:
     """The ``k`` wines whose ratings are most like the seed's (item-item
@@ -98,7 +128,9 @@ def similar_by_ratings(spark: SparkSession, data_dir: str, seed_name: str | None
     wines have a null score and rank last. Without a ``seed_name`` it uses the
     catalogue's first wine."""
     t = Tables(spark, data_dir)
-    ranked = ratings_for_seeds(spark, t, _resolve(spark, t.wines, seed_name), k)
+    scored = similarity_to_seed(t.wines.select("wine_id").distinct(), t.wine_ratings,
+                                _resolve(spark, t.wines, seed_name))
+    ranked = ranking.top_k(scored, [ranking.rounded_desc("similarity"), F.asc("wine_id")], k)
     return (ranked.join(t.wines.select("wine_id", "wine_name"), "wine_id")
             .select("wine_id", "wine_name", "similarity", "rank"))
 
@@ -123,20 +155,8 @@ def similar_by_ratings_all(spark: SparkSession, data_dir: str, seed_name: str |
     """Every catalogue wine with its rating similarity to one seed, ranked
     1..n (seed 0, no shared rater 0, unrated null and last)."""
     t = Tables(spark, data_dir)
-    wines = t.wines
-    vectors = rating_vectors(wines, t.wine_ratings)
-    rated = vectors.select(F.col("key").alias("wine_id")).distinct()
-    seeds = (_resolve(spark, wines, seed_name)
-             .join(rated.select(F.col("wine_id").alias("seed_id")), "seed_id", "left_semi"))
-    seed_id = seeds.select(F.min("seed_id")).scalar()
-    sims = (SIM.seeded_cosine(vectors, seeds)
-            .where(F.col("key") != F.col("seed_id"))
-            .select(F.col("key").alias("wine_id"), "similarity"))
-    rows = (wines.select("wine_id", "wine_name").where(seed_id.isNotNull())
-            .join(sims, "wine_id", "left")
-            .join(rated.withColumn("_rated", F.lit(True)), "wine_id", "left")
-            .select("wine_id", "wine_name",
-                    F.when(F.col("_rated"), F.coalesce(F.col("similarity"), F.lit(0.0))).alias("similarity")))
+    rows = similarity_to_seed(t.wines.select("wine_id", "wine_name"), t.wine_ratings,
+                              _resolve(spark, t.wines, seed_name))
     return ranking.top_k(rows, [ranking.rounded_desc("similarity"), F.asc("wine_id")], None)
 
 

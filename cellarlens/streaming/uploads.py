@@ -34,5 +34,5 @@ def stream_import_uploads(spark: SparkSession, data_dir: str, path: str | None =
              .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     t = Tables(spark, data_dir)
-    result = IM.import_delivery(imported_lines(spark, base), t.wines, t.wine_users, t.wine_ratings)
+    result = IM.import_delivery(imported_lines(spark, base), t.wines, t.wine_users, t.wine_ratings, f"{base}/tables")
     return IM.write_import(spark, result, f"{base}/tables")
