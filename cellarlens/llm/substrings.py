@@ -16,7 +16,8 @@ all 13 hashes agree.
 
 Defined cases: a null text has no words; shorter documents than a window keep
 all words; repeated text within one document stays; of rows with equal
-``doc_id`` none counts as earlier; extra columns are ignored.
+``doc_id`` none counts as earlier, and each is judged by its own text; extra
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -156,9 +157,10 @@ def first_documents(regions: pa.Table, window: int = WINDOW) -> pa.Table:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For each document, the word numbers at which repeated windows begin."""
+    """For each document, the word numbers at which repeated windows begin:
+    doc_id, text_key (a hash of the text), begins."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,18 +174,19 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(hashes[content].astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range_hashes(hashes, begin, begin + size).view(np.int64)), pa.array(anchor[kept]),
-                 block.column("doc_id").take(pa.array(row[kept])), pa.array(start[kept]), packed],
-                ["region", "anchor", "doc_id", "start", "words"])
+                 *(block.column(c).take(pa.array(row[kept])) for c in ("doc_id", "text_key")), pa.array(start[kept]), packed],
+                ["region", "anchor", "doc_id", "text_key", "start", "words"])
 
     # cut twice, which takes less than to store every region's words
-    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, start long, words binary")
+    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, text_key long, start long, words binary")
     distinct = stored(regions.groupBy("region", "anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("most")), "distinct_regions")
     shards = 1 + distinct.count() // REGIONS_PER_SHARD
     found = stored(distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
         lambda rows: first_documents(rows, window), "region long, firsts array<long>"), "repeated_regions")
     earlier = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
-    return (regions.select("region", "doc_id", "start").join(found, "region").select("doc_id", earlier.alias("begins"))
-            .where(F.size("begins") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("begins")))
+    key = ["doc_id", "text_key"]
+    return (regions.select("region", *key, "start").join(found, "region").select(*key, earlier.alias("begins"))
+            .where(F.size("begins") > 0).groupBy(key).agg(F.flatten(F.collect_list("begins")).alias("begins")))
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -212,7 +215,8 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  *(block.column(c) for c in ("text", "others"))], names)
 
     names = ["doc_id", "n_words", "n_removed", "kept", "text", "others"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", others).join(begins, "doc_id", "left")
+    rows = (docs.select(F.col("doc_id").cast("long"), "text", others, F.xxhash64("text").alias("text_key"))
+            .join(begins, ["doc_id", "text_key"], "left"))
     kinds = dict(rows.dtypes)
     return rows.mapInArrow(
         strip, f"doc_id long, n_words long, n_removed long, kept string, text string, others {kinds['others']}")

@@ -71,6 +71,14 @@ def test_passages_equal_those_of_all_windows(spark):
     assert found[13]["n_removed"] == 30 and found[13]["others"]["rank"] == 1
 
 
+def test_rows_that_share_a_doc_id_lose_only_their_own_passages(spark):
+    passage = sentences(8, 20)
+    table = [(1, passage), (2, f"{sentences(9, 40)} {passage}"), (2, "short text"), (2, sentences(10, 70)), (None, passage)]
+    found = substrings.remove_repeated(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found) == [
+        (0, 20, 0), (1, 20, 0), (2, 2, 0), (2, 60, 20), (2, 70, 0)]
+
+
 def test_backward_search_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(2, 6, 500), 1)
