@@ -160,6 +160,8 @@ class Scorer:
     def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
         """Each text's likeliest language and its share of the probability."""
         found = [find_words((t or "").lower()) for t in texts]
+        # numerals such as fractions are found as well, but are no letters
+        found = [words if any(any(map(str.isalpha, w)) for w in words) else [] for words in found]
         if not self.languages:
             return [(None if words else UNKNOWN, 0.0) for words in found]
         if len(self.rows) > MEMORY:
