@@ -160,7 +160,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document, the word numbers at which repeated windows begin:
     doc_id, text_key (a hash of the text), begins."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("text_key"))
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ["region", "anchor", "doc_id", "text_key", "start", "words"])
 
     # cut twice, which takes less than to store every region's words
-    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, text_key long, start long, words binary")
+    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, text_key int, start long, words binary")
     distinct = stored(regions.groupBy("region", "anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("most")), "distinct_regions")
     shards = 1 + distinct.count() // REGIONS_PER_SHARD
     found = stored(distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
@@ -215,7 +215,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  *(block.column(c) for c in ("text", "others"))], names)
 
     names = ["doc_id", "n_words", "n_removed", "kept", "text", "others"]
-    rows = (docs.select(F.col("doc_id").cast("long"), "text", others, F.xxhash64("text").alias("text_key"))
+    rows = (docs.select(F.col("doc_id").cast("long"), "text", others, F.hash("text").alias("text_key"))
             .join(begins, ["doc_id", "text_key"], "left"))
     kinds = dict(rows.dtypes)
     return rows.mapInArrow(
