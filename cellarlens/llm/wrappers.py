@@ -2,14 +2,17 @@
 
 Pages of one host come from few templates. A bounded sample of them is aligned
 by simple tree matching, which finds the largest set of node pairs that keeps
-parents and the order of children. Nodes whose text stays the same from page to
-page belong to the template; nodes whose text varies are slots. The wrapper is
-the path to the container that holds most of the varying text, outside
-elements that never hold the main text, such as menus, footers, forms and
-adverts. Every page is then read whole at that path.
+parents and the order of children. Text that stays the same in aligned nodes of
+most pages belongs to the template; all other text varies. The wrapper is the
+host's template text and the place where most of the varying text lies.
 
-The sample (``SAMPLE`` pages a host) only teaches the wrapper. A page without
-the host's path, or the only page of its host, is read by its own structure.
+Every page is read from the container that holds most of its varying text. Menus, footers, forms,
+adverts and the like are left out, unless they are where most of the varying
+text lies: some pages are wrapped whole in a form or in an element whose class
+speaks of a sidebar.
+
+The sample (``SAMPLE`` pages a host) only teaches the wrapper. The only page of
+its host, or one that the wrapper finds no text in, is read by its own structure.
 
 Defined cases: a null or empty page has an empty text; broken markup is read as
 far as a browser would; repeated rows give repeated results; extra columns are
@@ -19,8 +22,11 @@ ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import combinations
 
 import pandas as pd
 import pyarrow as pa
@@ -32,7 +38,7 @@ from cellarlens.llm.runtime import ship_package, stored
 from cellarlens.llm.texts import text_blocks
 
 SAMPLE = 6
-#: Share of the varying text that a child must hold for the wrapper to enter it.
+#: Share of the varying text that a child must hold to be entered.
 MOST = 0.6
 
 # Elements without content of their own, and elements that end an open paragraph
@@ -40,18 +46,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-CONTAINERS = frozenset("html body main article section div center td table tbody tr".split())
+CONTAINERS = frozenset("html body main article section div center form td table tbody tr".split())
+ARTICLES = frozenset(["article", "main"])
 # Elements that close an open one of the same group when they begin
 SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-# Elements, roles and class words that never hold the main text
-NEVER = frozenset(
-    "head script style noscript template iframe object svg canvas nav header footer aside form button select textarea "
-    "input label dialog menu".split())
+# Elements without readable text
+SILENT = frozenset("head script style noscript template iframe object svg canvas select textarea input".split())
+# Elements, roles and whole class names or ids that seldom hold the main text
+BESIDE = frozenset("nav header footer aside form button label dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget|"
-    r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|aside|widget|"
+         r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus)")
+ASIDE = re.compile(rf"(?:site[_-])?{_WORD}(?:[_-]{_WORD})*", re.I)
 
 
 class Node:
@@ -59,16 +66,23 @@ class Node:
 
     __slots__ = ("tag", "name", "children", "kept")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        marks = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    def __init__(self, tag: str, attributes: dict[str, str | None], in_article: bool = False):
+        classes = (attributes.get("class") or "").split()
+        marks = [*classes, *(attributes.get("id") or "").split()]
         self.tag = tag
-        self.name = f"{tag}.{' '.join(sorted((attributes.get('class') or '').split()))}"
+        self.name = f"{tag}.{' '.join(sorted(classes))}"
         self.children: list[Node | str] = []
-        self.kept = not (tag in NEVER or (attributes.get("role") or "") in ROLES or "hidden" in attributes
-                         or tag not in ("html", "body", "main", "article") and ASIDE.search(marks))
+        if in_article:  # the header of an article has its title
+            marks = [m for m in marks if m.lower() != "header"]
+        self.kept = not (tag in BESIDE and not (in_article and tag == "header") or (attributes.get("role") or "") in ROLES
+                         or "hidden" in attributes or tag not in ("html", "body", "main", "article") and any(map(ASIDE.fullmatch, marks)))
+
+    def elements(self, every: bool = False) -> list[Node]:
+        """Child elements with text: those that are kept, or every one."""
+        return [c for c in self.children if isinstance(c, Node) and c.tag not in SILENT and (every or c.kept)]
 
-    def elements(self) -> list[Node]:
-        return [c for c in self.children if isinstance(c, Node) and c.kept]
+    def own_text(self) -> str:
+        return "".join(c for c in self.children if isinstance(c, str)).strip()
 
 
 class TreeBuilder(HTMLParser):
@@ -92,7 +106,7 @@ class TreeBuilder(HTMLParser):
             self.close_until({"p"}, BLOCKS - {"p"})
         if tag in SIBLINGS:
             self.close_until(SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table", "select", "menu"}))
-        node = Node(tag, dict(attrs))
+        node = Node(tag, dict(attrs), any(n.tag in ARTICLES for n in self.open))
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -121,7 +135,7 @@ def blocks(node: Node) -> list[str]:
         for child in part.children:
             if isinstance(child, str):
                 line.append(child)
-            elif child.kept:
+            elif child.kept and child.tag not in SILENT:
                 own = child.tag in BLOCKS
                 if own:
                     end()
@@ -151,7 +165,7 @@ def match_trees(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node,
     """Simple tree matching: the size of the best alignment, and its pairs."""
     if a.name != b.name:
         return 0, []
-    left, right = a.elements(), b.elements()
+    left, right = a.elements(every=True), b.elements(every=True)
     if not left or not right or depth > 60:
         return 1, [(a, b)]
     cells = [[match_trees(x, y, depth + 1) for y in right] for x in left]
@@ -171,69 +185,99 @@ def match_trees(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node,
     return 1 + best[-1][-1], pairs
 
 
-def varying_text(page: Node, others: list[Node]) -> dict[int, int]:
-    """Letters under each node of ``page`` that no aligned page has there too.
+def key(*parts: str | int) -> int:
+    """A number for a text in a certain element, or for an element in a certain place."""
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
 
-    Without another page, or if all are the same, all text counts as varying."""
-    constant: dict[int, int] = {}
-    own = lambda n: "".join(c for c in n.children if isinstance(c, str)).strip()
-    for other in others:
+def template_text(pages: list[Node]) -> set[int]:
+    """Keys of the texts that aligned nodes of most pages have in common."""
+    having = defaultdict(set)
+    for (i, page), (j, other) in combinations(enumerate(pages), 2):
         for a, b in match_trees(page, other)[1]:
-            if own(a) and own(a) == own(b):
-                constant[id(a)] = constant.get(id(a), 0) + 1
-    weights: dict[int, int] = {}
-
-    def weigh(node: Node, all_text: bool, depth: int = 0) -> int:
-        fixed = not all_text and constant.get(id(node), 0) * 2 > len(others)
-        total = 0 if fixed else len(own(node))
-        total += sum(weigh(c, all_text, depth + 1) if depth < 200 else sum(map(len, blocks(c))) for c in node.elements())
-        weights[id(node)] = total
-        return total
-
-    if not weigh(page, False):
-        weigh(page, True)
+            if (text := a.own_text()) and text == b.own_text():
+                having[key(a.name, text)] |= {i, j}
+    return {text for text, found in having.items() if len(found) * 2 > len(pages)}
+
+
+def outline(page: Node, every: bool = False) -> list[tuple[Node, Node | None]]:
+    """All elements with their parents, which come first."""
+    found: list[tuple[Node, Node | None]] = [(page, None)]
+    for node, _ in found:
+        found += ((c, node) for c in node.elements(every))
+    return found
+
+
+def varying_text(order: list[tuple[Node, Node | None]], template: Collection[int]) -> Counter[int]:
+    """Letters under each node that are not of the template; if the page has
+    no others, all letters."""
+    for known in (template, ()):
+        weights = Counter()
+        for node, parent in reversed(order):
+            text = node.own_text()
+            if text and not (known and key(node.name, text) in known):
+                weights[id(node)] += len(text)
+            weights[id(parent)] += weights[id(node)]
+        if weights[id(None)]:
+            break
     return weights
 
 
-def main_path(page: Node, others: list[Node]) -> list[str]:
-    """Names of the nodes that lead to the container of the main text."""
-    weights, node, path = varying_text(page, others), page, []
-    while node.tag not in ("article", "main"):
-        inside = [c for c in node.elements() if c.tag in CONTAINERS]
-        child = max(inside, key=lambda c: weights.get(id(c), 0), default=None)
-        if child is None or weights.get(id(child), 0) < MOST * weights[id(node)] or not weights.get(id(child), 0):
+def keep_main_places(page: Node, template: Collection[int], places: Collection[int] | None = None) -> list[int]:
+    """Keep the elements, one in the other, that each hold most of the varying
+    text, whatever their marks; or those at the given places. Returns their
+    places if one of them would have been left out."""
+    weights, node, place, found, marked = varying_text(outline(page, every=True), template), page, 0, [], False
+    while True:
+        inside = [(weights[id(c)], key(place, c.name), c) for c in node.elements(every=True)]
+        inside = [c for c in inside if (c[0] * 2 > weights[id(page)] if places is None else c[1] in places)]
+        if not inside:
+            return found if marked else []
+        _, place, node = max(inside, key=lambda c: c[0])
+        marked |= not node.kept
+        node.kept = True
+        found.append(place)
+
+
+def main_container(page: Node, template: Collection[int]) -> Node:
+    """The container that holds most of the varying text."""
+    weights, node = varying_text(outline(page), template), page
+    while node.tag not in ARTICLES:
+        child = max((c for c in node.elements() if c.tag in CONTAINERS), key=lambda c: weights[id(c)], default=None)
+        if child is None or weights[id(child)] < MOST * weights[id(node)] or not weights[id(child)]:
             break
-        path.append(child.name)
         node = child
-    return path
+    return node
 
 
-def main_text(html: str | None, path: list[str] | None) -> str:
+def main_text(html: str | None, template: Collection[int] | None, places: Collection[int] | None) -> str:
     """The blocks of the main text, an empty line between them."""
-    page = parse_page(html)
-    for names in (path, None):
-        node = page
-        for name in main_path(page, []) if names is None else names:
-            node = next((c for c in node.elements() if c.name == name), None)
-            if node is None:
-                break
-        if node is not None and (found := blocks(node)):
+    for known, kept in ((frozenset(template or ()), places), (frozenset(), None)):
+        page = parse_page(html)
+        if kept is None or len(kept):
+            keep_main_places(page, known, kept)
+        if found := blocks(main_container(page, known)):
             return "\n\n".join(found)
     return ""
 
 
 def learn_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The path to the main text for every host with several pages."""
+    """For every host with several pages: keys of its template text, and the
+    places of the main text if an element there would otherwise be left out."""
     ship_package(pages.sparkSession)
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     picked = (pages.select("page_id", "host").where("host is not null").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= sample).select("page_id").distinct())
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [parse_page(h) for h in group.sort_values("page_id")["html"]]
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [main_path(trees[0], trees[1:])]})
+        trees = [parse_page(h) for h in group.sort_values("page_id")["html"].drop_duplicates()]
+        template = template_text(trees)
+        found = Counter(p for t in trees for p in keep_main_places(t, template))
+        places = [p for p, n in found.items() if n * 2 > len(trees)]
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [sorted(template)], "places": [places]})
 
-    return pages.join(picked, "page_id", "left_semi").groupBy("host").applyInPandas(learn, "host string, path array<string>")
+    return pages.join(picked, "page_id", "left_semi").groupBy("host").applyInPandas(
+        learn, "host string, template array<long>, places array<long>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -243,11 +287,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "html"):
-            texts = [main_text(h, p) for h, p in zip(block.column("html").to_pylist(), block.column("path").to_pylist())]
+            texts = [main_text(*page) for page in zip(*(block.column(c).to_pylist() for c in ("html", "template", "places")))]
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "template", "places").mapInArrow(
         read, "page_id long, url string, text string")
 
 

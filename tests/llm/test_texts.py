@@ -75,6 +75,20 @@ def test_main_text_of_pages(spark, container):
     assert (found[21], found[22], found[23]) == ("", "", "a <")
 
 
+def texts_of_host(spark, page: str) -> list[str]:
+    """The main texts of eight made-up pages of one host and of a page alone on its host."""
+    pages = [(i, f"https://{'h' if i < 8 else 'lone'}.example/{i}", page.replace("#", f"n{i} " * 9)) for i in range(9)]
+    found = wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    return [r["text"].replace(" ".join([f"n{r['page_id']}"] * 9), "#") for r in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("wrap", ["form", "div class='content with-sidebar'", "div class='no-sidebar'", "div class='widget'", "div id='header'"])
+def test_text_inside_marked_elements_is_kept(spark, wrap):
+    page = (f"<body><{wrap}><nav>menu</nav><div class='entry-header'><h1>Title #</h1></div><p>First #<p>Second #"
+            f"<div class='comments'>reader</div></{wrap.split()[0]}><footer>end</footer>")
+    assert set(texts_of_host(spark, page)) == {"Title #\n\nFirst #\n\nSecond #"}
+
+
 def test_fingerprints_of_edited_and_next_texts(spark):
     texts = odd_texts() | {i: sentences(i, 200) for i in range(100, 140)}
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
