@@ -6,7 +6,8 @@ parents and the order of children. Text that stays the same in aligned nodes of
 most pages belongs to the template; all other text varies. The wrapper is the
 host's template text and the place where most of the varying text lies.
 
-Every page is read from the container that holds most of its varying text. Menus, footers, forms,
+Every page is read from the innermost container that has all of its varying
+text, or all of its articles if they hold most of it. Menus, footers, forms,
 adverts and the like are left out, unless they are where most of the varying
 text lies: some pages are wrapped whole in a form or in an element whose class
 speaks of a sidebar.
@@ -38,7 +39,7 @@ from cellarlens.llm.runtime import ship_package, stored
 from cellarlens.llm.texts import text_blocks
 
 SAMPLE = 6
-#: Share of the varying text that a child must hold to be entered.
+#: Share of the varying text that articles must hold for a page to be read from them alone.
 MOST = 0.6
 
 # Elements without content of their own, and elements that end an open paragraph
@@ -240,11 +241,21 @@ def keep_main_places(page: Node, template: Collection[int], places: Collection[i
 
 
 def main_container(page: Node, template: Collection[int]) -> Node:
-    """The container that holds most of the varying text."""
-    weights, node = varying_text(outline(page), template), page
+    """The innermost container with all of the varying text, or with all
+    articles if they hold most of it. Template text beside it is left out."""
+    order = outline(page)
+    weights, articles, node = varying_text(order, template), Counter(), page
+    for part, parent in reversed(order):
+        if part.tag in ARTICLES:
+            articles[id(part)] = weights[id(part)]
+        articles[id(parent)] += articles[id(part)]
+    inner = articles if articles[id(page)] > MOST * weights[id(page)] else weights
     while node.tag not in ARTICLES:
-        child = max((c for c in node.elements() if c.tag in CONTAINERS), key=lambda c: weights[id(c)], default=None)
-        if child is None or weights[id(child)] < MOST * weights[id(node)] or not weights[id(child)]:
+        inside = [c for c in node.elements() if c.tag in CONTAINERS]
+        child = next((c for c in inside if 0 < inner[id(c)] == inner[id(node)]), None)
+        if child is None:
+            for part in inside:
+                part.kept = weights[id(part)] > 0
             break
         node = child
     return node

@@ -89,6 +89,17 @@ def test_text_inside_marked_elements_is_kept(spark, wrap):
     assert set(texts_of_host(spark, page)) == {"Title #\n\nFirst #\n\nSecond #"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>Site</div><div><h1>Title #</h1><div>Intro #</div><div>Body # # # #</div></div>", "Title #|Intro #|Body # # # #"),
+    ("<div>Site</div><h1>Title #</h1><p>Before #<table><tr><td># # # # #</table><p>After #", "Title #|Before #|# # # # #|After #"),
+    ("<section>Site</section><section><p>First #</section><section>Terms</section>", "First #"),
+    ("<section>Site</section><section><p>First #</section><section><p>Second # # #</section>", "First #|Second # # #"),
+    ("<div>Site</div><p>Teaser #</p><article><h1>Title #</h1><p>Body # # # #</article>", "Title #|Body # # # #"),
+])
+def test_all_varying_text_is_kept_and_template_text_is_not(spark, page, text):
+    assert set(texts_of_host(spark, f"<body>{page}")[:8]) == {text.replace("|", "\n\n")}
+
+
 def test_fingerprints_of_edited_and_next_texts(spark):
     texts = odd_texts() | {i: sentences(i, 200) for i in range(100, 140)}
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
