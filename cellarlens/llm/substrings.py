@@ -11,6 +11,10 @@ one shard only and the work grows with the text. Windows in a row with the
 same anchor travel as one region. Anchors that only one document has cannot
 hold a shared window; a bitmap of fixed size keeps most of them at home.
 
+A frequent phrase can be the anchor of more regions than one index should hold.
+Windows of such anchors travel one by one and are grouped by a hash of all
+their words, which spreads them over all tasks and keeps equal ones together.
+
 Words are compared by 32-bit hashes, so two windows are taken for equal if
 all 13 hashes agree.
 
@@ -156,6 +160,14 @@ def first_documents(regions: pa.Table, window: int = WINDOW) -> pa.Table:
     return pa.table({"region": regions.column("region").combine_chunks().take(pa.array(keep)), "firsts": lists.take(pa.array(keep))})
 
 
+def crowded_anchors(distinct: DataFrame, shards: int) -> list[int]:
+    """Anchors with more distinct regions than a shard should hold."""
+    part = F.pmod("anchor", F.lit(4 * shards))  # few counts to send; single anchors are counted in full parts only
+    many = F.col("count") > REGIONS_PER_SHARD
+    full = [r["part"] for r in distinct.groupBy(part.alias("part")).count().where(many).collect()]
+    return sorted(r["anchor"] for r in distinct.where(part.isin(full)).groupBy("anchor").count().where(many).collect()) if full else []
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document, the word numbers at which repeated windows begin:
     doc_id, text_key (a hash of the text), begins."""
@@ -163,29 +175,42 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("text_key"))
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            anchor, row, start, begin, size, hashes = anchored_regions(block, window)
-            kept = marked(shared.value, anchor)
-            size, begin = size[kept], begin[kept]
-            ends = np.cumsum(size)
-            content = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - ends + size, size)
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(kept), [
-                None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(hashes[content].astype("<u4"))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range_hashes(hashes, begin, begin + size).view(np.int64)), pa.array(anchor[kept]),
-                 *(block.column(c).take(pa.array(row[kept])) for c in ("doc_id", "text_key")), pa.array(start[kept]), packed],
-                ["region", "anchor", "doc_id", "text_key", "start", "words"])
-
-    # cut twice, which takes less than to store every region's words
-    regions = docs.mapInArrow(cut, "region long, anchor long, doc_id long, text_key int, start long, words binary")
-    distinct = stored(regions.groupBy("region", "anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("most")), "distinct_regions")
+    def regions(crowded: list[int]) -> DataFrame:
+        """All regions; windows of crowded anchors are regions of their own, without an anchor."""
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                anchor, row, start, begin, size, hashes = anchored_regions(block, window)
+                kept = marked(shared.value, anchor)
+                alone = np.isin(anchor[kept], np.array(crowded, np.int64))
+                parts = np.where(alone, size[kept] - window + 1, 1)
+                shift = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                kept, alone = np.repeat(kept, parts), np.repeat(alone, parts)
+                size, begin = np.where(alone, window, size[kept]), begin[kept] + shift
+                ends = np.cumsum(size)
+                content = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - ends + size, size)
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(kept), [
+                    None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(hashes[content].astype("<u4"))])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range_hashes(hashes, begin, begin + size).view(np.int64)), pa.array(anchor[kept], mask=alone),
+                     *(block.column(c).take(pa.array(row[kept])) for c in ("doc_id", "text_key")), pa.array(start[kept] + shift), packed],
+                    ["region", "anchor", "doc_id", "text_key", "start", "words"])
+
+        return docs.mapInArrow(cut, "region long, anchor long, doc_id long, text_key int, start long, words binary")
+
+    # cut again for each use, which takes less than to store every region's words
+    owners = F.min("doc_id").alias("first"), F.max("doc_id").alias("most")
+    distinct = stored(regions([]).groupBy("region", "anchor", "words").agg(*owners), "distinct_regions")
     shards = 1 + distinct.count() // REGIONS_PER_SHARD
-    found = stored(distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
-        lambda rows: first_documents(rows, window), "region long, firsts array<long>"), "repeated_regions")
+    crowded = crowded_anchors(distinct, shards)
+    found = distinct.where(~F.col("anchor").isin(crowded)).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
+        lambda rows: first_documents(rows, window), "region long, firsts array<long>")
+    if crowded:
+        found = found.union(regions(crowded).where("anchor is null").groupBy("region").agg(*owners).where("first < most")
+                            .select("region", F.array("first")))
+    found = stored(found, "repeated_regions")
     earlier = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
     key = ["doc_id", "text_key"]
-    return (regions.select("region", *key, "start").join(found, "region").select(*key, earlier.alias("begins"))
+    return (regions(crowded).select("region", *key, "start").join(found, "region").select(*key, earlier.alias("begins"))
             .where(F.size("begins") > 0).groupBy(key).agg(F.flatten(F.collect_list("begins")).alias("begins")))
 
 

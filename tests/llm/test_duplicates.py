@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellarlens.llm import ngram_join, substrings, vector_graphs
+from cellarlens.llm.texts import gram_hashes
 from tests.llm.corpora import SCHEMA, odd_texts, rows, sentences
 
 
@@ -55,8 +57,7 @@ def test_prefixes_shorten_until_the_wanted_recall():
     assert ngram_join.prefix_length(0.8, 0.5, 24) > ngram_join.prefix_length(0.8, 0.999999, 24)
 
 
-def test_passages_equal_those_of_all_windows(spark):
-    texts = near_copies()
+def assert_passages_equal_those_of_all_windows(spark, texts: dict[int, str | None]) -> dict:
     first: dict[tuple, int] = {}
     words = {i: (texts[i] or "").split() for i in sorted(texts)}
     for i, w in words.items():
@@ -68,9 +69,33 @@ def test_passages_equal_those_of_all_windows(spark):
         gone = {k + j for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] < i for j in range(13)}
         assert found[i]["kept"] == " ".join(x for k, x in enumerate(w) if k not in gone)
         assert (found[i]["n_words"], found[i]["n_removed"]) == (len(w), len(gone))
+    return found
+
+
+def test_passages_equal_those_of_all_windows(spark):
+    found = assert_passages_equal_those_of_all_windows(spark, near_copies())
     assert found[13]["n_removed"] == 30 and found[13]["others"]["rank"] == 1
 
 
+def test_a_frequent_phrase_does_not_fill_one_index(spark, monkeypatch):
+    search = substrings.first_documents
+
+    def bounded(regions, window):
+        assert regions.num_rows <= 150
+        return search(regions, window)
+
+    monkeypatch.setattr(substrings, "REGIONS_PER_SHARD", 50)
+    monkeypatch.setattr(substrings, "first_documents", bounded)
+    # of many phrases, the one with the smallest hash is the anchor of all windows around it
+    words = [f"p{i}" for i in range(3000)]
+    *_, hashes = substrings.anchored_regions(pa.RecordBatch.from_pydict({"text": [" ".join(words)]}))
+    least = int(np.argmin(gram_hashes(hashes, substrings.ANCHOR)))
+    phrase = " ".join(words[least:least + substrings.ANCHOR])
+    around = lambda name: " ".join(f"{name}x{k}" for k in range(10))
+    texts = {i: f"{around(f'a{i}')} {phrase} {around(f'b{i // 2}')}" for i in range(400)}
+    assert_passages_equal_those_of_all_windows(spark, texts)
+
+
 def test_rows_that_share_a_doc_id_lose_only_their_own_passages(spark):
     passage = sentences(8, 20)
     table = [(1, passage), (2, f"{sentences(9, 40)} {passage}"), (2, "short text"), (2, sentences(10, 70)), (None, passage)]
