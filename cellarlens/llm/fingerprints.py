@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellarlens.llm.runtime import ship_package, stored
-from cellarlens.llm.texts import range_hashes, text_blocks
+from cellarlens.llm.texts import mix, range_hashes, text_blocks
 
 SLOTS = 64
 LEVELS = 5
@@ -66,6 +66,11 @@ def parse(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return range_hashes(symbols, first, np.append(first[1:], len(symbols))), np.searchsorted(first, ends)
 
 
+def shortened(minima: np.ndarray) -> np.ndarray:
+    """16 bits of each minimum, mixed first: the minima of long texts are all small."""
+    return (mix(minima.astype(np.uint64) + np.uint64(1)) >> np.uint64(48)).astype(">u2")
+
+
 def fingerprints(texts: list[str]) -> np.ndarray:
     """One row of SLOTS 16-bit values for each text."""
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -79,7 +84,7 @@ def fingerprints(texts: list[str]) -> np.ndarray:
             short = (symbols >> np.uint64(32)).astype(np.uint32)
             for slot, (factor, shift) in enumerate(_FACTORS):
                 out[some, slot] = np.minimum(out[some, slot], np.minimum.reduceat(short * factor + shift, ends[some]))
-    return (out >> np.uint32(8)).astype(">u2")
+    return shortened(out)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

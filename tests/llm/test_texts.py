@@ -114,6 +114,11 @@ def test_fingerprints_of_edited_and_next_texts(spark):
     assert found[1]["fingerprint"] == found[2]["fingerprint"]
 
 
+def test_small_minima_stay_apart():
+    # texts of a million phrases have minima of a few thousand
+    assert len(np.unique(fingerprints.shortened(np.arange(4096, dtype=np.uint32)))) > 3900
+
+
 def test_equal_passages_get_equal_phrases():
     passage = sentences(9, 300)
     texts = [passage, "zz " + passage, sentences(8, 5) + " " + passage]
