@@ -2,7 +2,8 @@
 
 The ids are those that the tokenizers library gives for the same file without
 added special tokens; tiktoken computes them from the same vocabulary several
-times faster.
+times faster. It gives up on very long runs of white space, and such texts are
+left to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,8 +51,20 @@ def encoder(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def plain_encoder(tokenizer: str) -> Tokenizer:
+    """The tokenizers library's own encoder of a tokenizer file's content."""
+    plain = Tokenizer.from_str(tokenizer)
+    plain.no_truncation()
+    plain.no_padding()
+    return plain
+
+
 def encode(tokenizer: str, text: str | None) -> np.ndarray:
     """The ids of a whole text (null: none) as unsigned 32-bit integers."""
     if not text:
         return np.zeros(0, np.uint32)
-    return encoder(tokenizer).encode_to_numpy(text, allowed_special="all")
+    try:
+        return encoder(tokenizer).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the split pattern ran out of stack
+        return np.array(plain_encoder(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -115,3 +115,16 @@ def test_token_files_hold_documents_in_order(spark, library, tmp_path):
         ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids and row["block_start"] + row["begin"] == start
         start += len(ids)
+
+
+def test_very_long_runs_of_one_character(spark, library, tmp_path):
+    texts = {i: f"x{c * 2_000_000}y" for i, c in enumerate(" \na")}
+    docs = spark.createDataFrame(rows(texts), SCHEMA).repartition(3)
+    ids = {i: library.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
+    for i, text in texts.items():
+        assert encode(vocabulary_text(), text).tolist() == ids[i]
+    packed = packing.packed_documents(docs).groupBy("doc_id").agg({"length": "sum"}).collect()
+    assert {r[0]: r[1] for r in packed} == {i: len(v) + 1 for i, v in ids.items()}
+    huffman.write_token_files(docs, str(tmp_path / "f"))
+    for row in huffman.read_token_files(spark, str(tmp_path / "f")).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids[row["doc_id"]] + [2]
