@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.plans import (approx, catalog, collaborative, factors, features, feed, imports, integrity,
-                              neighbors, popularity, similar)
+from cellarlens.plans import (approx, catalog, collaborative, enforcement, evaluation, factors, features, feed, imports,
+                              integrity, neighbors, popularity, refresh, similar)
 from cellarlens.streaming import feed as stream_feed
 from cellarlens.streaming import uploads as stream_uploads
 
@@ -83,4 +83,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_wine_stats": stream_feed.stream_wine_stats,
     "stream_daily_counts": stream_feed.stream_daily_counts,
     "stream_popular_wines": stream_feed.stream_popular_wines,
+    "rating_history": feed.rating_history,
+    "enforce_schema": enforcement.enforce_schema,
+    "refresh_recommendations": refresh.refresh_recommendations,
+    "evaluate_recommenders": evaluation.evaluate_recommenders,
 }

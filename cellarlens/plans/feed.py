@@ -19,3 +19,9 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     computed over the whole feed at once (the batch form of the daily
     stream)."""
     return FD.daily_counts(FD.distinct_events(Tables(spark, data_dir).rating_feed))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opinion in the feed with the time span in which it was current,
+    from which the ratings of any past moment can be read."""
+    return FD.opinion_spans(Tables(spark, data_dir).rating_feed)

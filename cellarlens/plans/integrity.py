@@ -108,6 +108,15 @@ def folded(names: pd.Series) -> pd.Series:
     return names.map(fold_text)
 
 
+def with_folded_names(wines: DataFrame) -> DataFrame:
+    """Named wines with ``_fold``, which is equal for names that differ only
+    in case and accents. Plain ASCII names are folded without Python."""
+    named = wines.where(F.col("wine_name").isNotNull())
+    ascii_only = F.col("wine_name").rlike(r"^[\x00-\x7F]*$")
+    return (named.where(ascii_only).withColumn("_fold", F.lower("wine_name"))
+            .unionByName(named.where(~ascii_only).withColumn("_fold", folded(F.col("wine_name")))))
+
+
 def folded_name_groups(wines: DataFrame) -> DataFrame:
     """Wines whose names collide when case and accents are ignored.
 
@@ -115,8 +124,7 @@ def folded_name_groups(wines: DataFrame) -> DataFrame:
     the key joined back to the rows, so a popular name is never gathered in
     one task.
     """
-    keyed = wines.where(F.col("wine_name").isNotNull()).select(
-        "wine_id", "wine_name", folded(F.col("wine_name")).alias("_fold"))
+    keyed = with_folded_names(wines.select("wine_id", "wine_name"))
     groups = (keyed.groupBy("_fold")
               .agg(F.min("wine_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))

@@ -177,7 +177,7 @@ def similar_by_region_tokens(spark: SparkSession, data_dir: str, seed_name: str
     """Wines whose attribute tokens are most like the seed's under the
     letter-spaced preparation, where only region tokens survive."""
     t = Tables(spark, data_dir)
-    vectors = _count_vectors(features.attribute_counts(spark, data_dir, "region_only"))
+    vectors = _count_vectors(features.region_counts(t.wines))
     ranked = _content_similar(spark, t.wines, vectors, seed_name, k, prenormalized=False)
     return (ranked.join(t.wines.select("wine_id", "wine_name"), "wine_id")
             .select("wine_id", "wine_name", "similarity", "rank"))
