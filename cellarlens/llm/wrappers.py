@@ -1,17 +1,23 @@
 """Extract the main text of web pages by wrappers learned from each host.
 
-Pages of one host come from few templates. A bounded sample of them is aligned
-by simple tree matching, which finds the largest set of node pairs that keeps
-parents and the order of children. Text that stays the same in aligned nodes of
-most pages belongs to the template; all other text varies. The wrapper is the
-host's template text and the place where most of the varying text lies.
+Pages of one host come from few templates, which a bounded sample of them is
+sorted by. Pages of one template are aligned by simple tree matching, which finds the
+largest set of node pairs that keeps parents and the order of children. Text that
+stays the same in aligned nodes of most of these pages belongs to the template; all
+other text varies. The wrapper is the host's template text and the place where most
+of the varying text lies.
 
 Every page is read from the innermost container that has all of its varying
-text, or all of its articles if they hold most of it. Menus, footers, forms,
-adverts and the like are left out, unless they are where most of the varying
+text, or all of its articles if they hold most of it. Parts of it that hold nothing
+but template text are left out; single headings and paragraphs stay. So are menus,
+footers, forms, adverts and the like, unless they are where most of the varying
 text lies: some pages are wrapped whole in a form or in an element whose class
 speaks of a sidebar.
 
+Reader comments are taken out first, however long they are. They are known by
+their names, or as records that follow each other and all have the same link or
+button, such as "Reply".
+
 The sample (``SAMPLE`` pages a host) only teaches the wrapper. The only page of
 its host, or one that the wrapper finds no text in, is read by its own structure.
 
@@ -37,6 +43,7 @@ from pyspark.sql.window import Window
 
 from cellarlens.llm.runtime import ship_package, stored
 from cellarlens.llm.texts import text_blocks
+from cellarlens.operators.joins import spread_join
 
 SAMPLE = 6
 #: Share of the varying text that articles must hold for a page to be read from them alone.
@@ -50,22 +57,30 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("html body main article section div center form td table tbody tr".split())
 ARTICLES = frozenset(["article", "main"])
 # Elements that close an open one of the same group when they begin
-SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 # Elements without readable text
 SILENT = frozenset("head script style noscript template iframe object svg canvas select textarea input".split())
 # Elements, roles and whole class names or ids that seldom hold the main text
 BESIDE = frozenset("nav header footer aside form button label dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
-_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|aside|widget|"
-         r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus)")
-ASIDE = re.compile(rf"(?:site[_-])?{_WORD}(?:[_-]{_WORD})*", re.I)
+_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
+         r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related)")
+_PLACE = r"(?:header|footer|aside|widget)"
+ASIDE = re.compile(rf"(?!(?:no|not|with|without|has)[_-])(?:{_WORD}(?:[_-].*)?|.*[_-]{_WORD}|(?:site[_-])?{_PLACE}(?:[_-]{_PLACE})*)", re.I)
+COMMENTS = re.compile(r"(?:.*[_-])?(?:comments?|commentlist|replies|respond|disqus)(?:[_-].*)?", re.I)
+# The most elements that browsers nest; those further in follow each other instead
+DEPTH = 400
+# Elements that are left out if they hold template text only
+PARTS = frozenset("aside details div dl figure footer form header menu nav ol section table ul".split())
+# Share of element names that two pages of one template have in common
+ALIKE = 0.6
 
 
 class Node:
     """An element with its children: elements and pieces of text, in order."""
 
-    __slots__ = ("tag", "name", "children", "kept")
+    __slots__ = ("tag", "name", "children", "kept", "comments", "shape")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], in_article: bool = False):
         classes = (attributes.get("class") or "").split()
@@ -73,6 +88,8 @@ class Node:
         self.tag = tag
         self.name = f"{tag}.{' '.join(sorted(classes))}"
         self.children: list[Node | str] = []
+        self.comments = tag not in ("html", "body") and any(map(COMMENTS.fullmatch, marks))
+        self.shape = 0
         if in_article:  # the header of an article has its title
             marks = [m for m in marks if m.lower() != "header"]
         self.kept = not (tag in BESIDE and not (in_article and tag == "header") or (attributes.get("role") or "") in ROLES
@@ -109,7 +126,7 @@ class TreeBuilder(HTMLParser):
             self.close_until(SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table", "select", "menu"}))
         node = Node(tag, dict(attrs), any(n.tag in ARTICLES for n in self.open))
         self.open[-1].children.append(node)
-        if tag not in VOID:
+        if tag not in VOID and len(self.open) < DEPTH:
             self.open.append(node)
 
     def handle_endtag(self, tag):
@@ -162,28 +179,97 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
-def match_trees(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the best alignment, and its pairs."""
-    if a.name != b.name:
-        return 0, []
-    left, right = a.elements(every=True), b.elements(every=True)
-    if not left or not right or depth > 60:
-        return 1, [(a, b)]
-    cells = [[match_trees(x, y, depth + 1) for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, row in enumerate(cells):
-        for j, (size, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
+def without_comments(page: Node) -> Node:
+    """Take reader comments out of a page, but nothing that has an article or its title inside."""
+    order = outline(page, every=True)
+    titled, buttons = set(), defaultdict(set)
+    for node, parent in reversed(order):
+        if node.tag in ("h1", "article", "main") or id(node) in titled:
+            titled.add(id(parent))
+        if node.tag in ("a", "button") and (text := node.own_text()):
+            buttons[id(node)].add(text)
+        if parent:
+            buttons[id(parent)] |= buttons[id(node)]
+    for node, _ in order:
+        records = defaultdict(list)
+        for child in node.elements(every=True):
+            if child.tag in ("article", "div", "li", "section") and len(child.elements(every=True)) > 1:
+                records[child.name].append(child)
+        for alike in records.values():
+            if len(alike) > 1 and set.intersection(*(buttons[id(c)] for c in alike)):
+                for child in alike:
+                    child.comments = True
+    for node, _ in order:
+        node.children = [c for c in node.children if isinstance(c, str) or not c.comments or id(c) in titled]
+    return page
+
+
+def shapes(pages: list[Node]) -> None:
+    """Number the forms of elements: equal numbers for equal names all the way down."""
+    known: dict[tuple, int] = {}
+    for page in pages:
+        for node, _ in reversed(outline(page, every=True)):
+            form = (node.name, *(c.shape for c in node.elements(every=True)))
+            node.shape = known.setdefault(form, len(known) + 1)
+
+
+class Matcher:
+    """Simple tree matching. How well two elements match depends on their
+    shapes only, so each pair of shapes is compared once."""
+
+    def __init__(self):
+        self.sizes: dict[tuple[int, int], int] = {}
+
+    def table(self, left: list[Node], right: list[Node]) -> list[list[int]]:
+        """The best alignment of the first i and the first j children."""
+        best = [[0] * (len(right) + 1)]
+        for x in left:
+            above, row, last = best[-1], [0], 0
+            for j, y in enumerate(right):
+                size = above[j] + self.size(x, y)
+                last = max(last, above[j + 1], size)
+                row.append(last)
+            best.append(row)
+        return best
+
+    def size(self, a: Node, b: Node) -> int:
+        """The number of node pairs in the best alignment of two elements."""
+        both = (a.shape, b.shape)
+        if (known := self.sizes.get(both)) is None:
+            known = 0 if a.name != b.name else 1 + self.table(a.elements(every=True), b.elements(every=True))[-1][-1]
+            self.sizes[both] = known
+        return known
+
+    def pairs(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+        """The node pairs of the best alignment of two pages."""
+        waiting = [(a, b)] if a.name == b.name else []
+        while waiting:
+            a, b = waiting.pop()
+            yield a, b
+            left, right = a.elements(every=True), b.elements(every=True)
+            best, i, j = self.table(left, right), len(left), len(right)
+            while i and j:
+                if best[i][j] == best[i - 1][j]:
+                    i -= 1
+                elif best[i][j] == best[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    waiting.append((left[i], right[j]))
+
+
+def by_template(pages: list[Node]) -> list[list[Node]]:
+    """Pages sorted into groups that share most of their element names."""
+    groups: list[tuple[set[str], list[Node]]] = []
+    for page in pages:
+        names = {node.name for node, _ in outline(page, every=True)}
+        for known, members in groups:
+            if len(names & known) >= ALIKE * len(names | known):
+                members.append(page)
+                break
         else:
-            i, j = i - 1, j - 1
-            pairs += cells[i][j][1]
-    return 1 + best[-1][-1], pairs
+            groups.append((names, [page]))
+    return [members for _, members in groups]
 
 
 def key(*parts: str | int) -> int:
@@ -192,13 +278,21 @@ def key(*parts: str | int) -> int:
 
 
 def template_text(pages: list[Node]) -> set[int]:
-    """Keys of the texts that aligned nodes of most pages have in common."""
-    having = defaultdict(set)
-    for (i, page), (j, other) in combinations(enumerate(pages), 2):
-        for a, b in match_trees(page, other)[1]:
-            if (text := a.own_text()) and text == b.own_text():
-                having[key(a.name, text)] |= {i, j}
-    return {text for text, found in having.items() if len(found) * 2 > len(pages)}
+    """Keys of the texts that aligned nodes of most pages of a template share."""
+    shapes(pages)
+    matcher, template = Matcher(), set()
+    for group in by_template(pages):
+        having = defaultdict(set)
+        for (i, page), (j, other) in combinations(enumerate(group), 2):
+            for a, b in matcher.pairs(page, other):
+                if (text := a.own_text()) and text == b.own_text():
+                    having[key(a.name, text)] |= {i, j}
+        template |= {text for text, found in having.items() if len(found) * 2 > len(group)}
+    return template
+
+
+def longest_text(page: Node) -> str:
+    return max((node.own_text() for node, _ in outline(page, every=True)), key=len)
 
 
 def outline(page: Node, every: bool = False) -> list[tuple[Node, Node | None]]:
@@ -258,13 +352,17 @@ def main_container(page: Node, template: Collection[int]) -> Node:
                 part.kept = weights[id(part)] > 0
             break
         node = child
+    for part, _ in outline(node)[1:]:
+        part.kept &= part.tag not in PARTS or weights[id(part)] > 0
     return node
 
 
 def main_text(html: str | None, template: Collection[int] | None, places: Collection[int] | None) -> str:
     """The blocks of the main text, an empty line between them."""
-    for known, kept in ((frozenset(template or ()), places), (frozenset(), None)):
-        page = parse_page(html)
+    attempts = ((frozenset(template or ()), places, without_comments), (frozenset(), None, without_comments),
+                (frozenset(), None, lambda page: page))
+    for known, kept, prepared in attempts:
+        page = prepared(parse_page(html))
         if kept is None or len(kept):
             keep_main_places(page, known, kept)
         if found := blocks(main_container(page, known)):
@@ -281,7 +379,9 @@ def learn_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
               .where(F.col("n") <= sample).select("page_id").distinct())
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [parse_page(h) for h in group.sort_values("page_id")["html"].drop_duplicates()]
+        trees = [without_comments(parse_page(h)) for h in group.sort_values("page_id")["html"]]
+        # Copies of an article would make its text look like a part of the template.
+        trees = list({longest_text(t): t for t in trees}.values())
         template = template_text(trees)
         found = Counter(p for t in trees for p in keep_main_places(t, template))
         places = [p for p, n in found.items() if n * 2 > len(trees)]
@@ -302,7 +402,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "template", "places").mapInArrow(
+    # A host may have a large share of all pages.
+    joined = spread_join(pages, wrappers, "host", "left")
+    return joined.select("page_id", "url", "html", "template", "places").mapInArrow(
         read, "page_id long, url string, text string")
 
 
