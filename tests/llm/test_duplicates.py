@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cellarlens.llm import ngram_join, substrings, vector_graphs
 from cellarlens.llm.texts import gram_hashes
@@ -57,6 +58,30 @@ def test_prefixes_shorten_until_the_wanted_recall():
     assert ngram_join.prefix_length(0.8, 0.5, 24) > ngram_join.prefix_length(0.8, 0.999999, 24)
 
 
+def edited_copies(words: int, edits: int) -> list[tuple]:
+    """Made-up texts of which each pair differs in a number of words."""
+    rng, base, texts = random.Random(edits), sentences(60, words).split(), {}
+    for i in range(40):
+        copy = list(base)
+        for place in rng.sample(range(5, words, 10), edits):
+            copy[place] = f"edit{i}"
+        texts[i] = " ".join(copy)
+    return rows(texts)
+
+
+def test_matched_prefixes_differ_between_tables(spark):
+    """Few changes leave long prefixes in common; more changes call for shorter ones,
+    with which nearly all pairs of similar texts still meet."""
+    lengths = []
+    for edits in (4, 8):
+        docs = spark.createDataFrame(edited_copies(800, edits), SCHEMA)
+        signed = ngram_join.signatures(docs.select("doc_id", "text")).select(F.col("doc_id").alias("id"), "signature")
+        depths = ngram_join.meeting_depths(signed, 0.8, 24)
+        lengths.append(ngram_join.matched_length(depths))
+        assert depths.sum() > ngram_join.FEWEST and depths[lengths[-1]:].sum() >= 0.999 * depths.sum()
+    assert lengths[0] > lengths[1]
+
+
 def assert_passages_equal_those_of_all_windows(spark, texts: dict[int, str | None]) -> dict:
     first: dict[tuple, int] = {}
     words = {i: (texts[i] or "").split() for i in sorted(texts)}
