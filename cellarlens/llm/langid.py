@@ -87,7 +87,7 @@ def expected_counts(word: str, chance: dict[str, float], unknown: float) -> dict
 
 def fit_pieces(texts: list[str], pieces: tuple[str, ...]) -> dict[str, float]:
     """Piece probabilities of one language, by expectation maximisation."""
-    words = Counter(w[:64] for t in texts for w in find_words(t.lower()))
+    words = Counter(w[i:i + 64] for t in texts for w in find_words(t.lower()) for i in range(0, len(w), 64))
     floor = UNSEEN / len(pieces)
     chance = dict.fromkeys(pieces, 1 / len(pieces))
     for _ in range(ROUNDS):
@@ -191,22 +191,25 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, languages: int =
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("doc_id").distinct())
     sample = rows.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id", "left_semi")
 
+    pieces = vocabulary()  # read here, as executors may lack the file
+
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        chance = fit_pieces(group["text"].tolist(), vocabulary())
+        chance = fit_pieces(group["text"].tolist(), pieces)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "piece": list(chance), "chance": list(chance.values())})
 
     return sample.groupBy("lang").applyInPandas(learn, "lang string, piece string, chance double")
 
 
-def identify(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """The language of every whole text: doc_id, lang_pred, score."""
+def identify(docs: DataFrame, model: DataFrame, rows: bool = False) -> DataFrame:
+    """The language of every whole text: doc_id, lang_pred, score. With ``rows``
+    also the text and ``others``, a struct of the input's further columns."""
     spark = docs.sparkSession
     ship_package(spark)
-    rows = model.collect()
-    languages = sorted({r["lang"] for r in rows})
+    learned = model.collect()
+    languages = sorted({r["lang"] for r in learned})
     pieces = len(vocabulary())
     table: dict[str, list[float]] = {}
-    for r in rows:
+    for r in learned:
         table.setdefault(r["piece"], [UNSEEN / pieces] * len(languages))[languages.index(r["lang"])] = r["chance"]
     shared = spark.sparkContext.broadcast((languages, list(table.items()), pieces))
     key = os.urandom(8).hex()
@@ -216,11 +219,15 @@ def identify(docs: DataFrame, model: DataFrame) -> DataFrame:
         for block in text_blocks(batches):
             found = scorer.predict(block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+                [block.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                 *map(block.column, carried)], ["doc_id", "lang_pred", "score", *carried])
+
+    carried = ["text", "others"] if rows else []
+    further = [c for c in docs.columns if c not in ("doc_id", "text")]
+    others = (F.struct(*further) if further else F.lit(None).cast("int")).alias("others")
+    sent = docs.select(F.col("doc_id").cast("long"), "text", *([others] if rows else []))
+    kinds = dict(sent.dtypes)
+    return sent.mapInArrow(predict, ", ".join(["doc_id long, lang_pred string, score double", *(f"{c} {kinds[c]}" for c in carried)]))
 
 
 _scorers: dict[str, Scorer] = {}
