@@ -21,9 +21,11 @@ from cellarlens.llm.substrings import remove_repeated
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a single letter."""
-    rejected = identify(docs, fit(docs)).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Set ``lang`` to the language that each text is in, and drop documents that
+    are in none: those without a single letter."""
+    found = identify(docs, fit(docs), rows=True).where(F.coalesce("lang_pred", F.lit("")) != UNKNOWN)
+    known = {"doc_id": F.col("doc_id"), "text": F.col("text"), "lang": F.coalesce("lang_pred", "others.lang")}
+    return found.select(*((known[c] if c in known else F.col(f"others.`{c}`")).cast(kind).alias(c) for c, kind in docs.dtypes))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
