@@ -41,6 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cellarlens.llm.marks import bitmap, marked
 from cellarlens.llm.runtime import ship_package, stored
 from cellarlens.llm.texts import text_blocks
 from cellarlens.operators.joins import spread_join
@@ -375,7 +376,7 @@ def learn_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     places of the main text if an element there would otherwise be left out."""
     ship_package(pages.sparkSession)
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    picked = (pages.select("page_id", "host").where("host is not null").withColumn("n", F.row_number().over(order))
+    picked = (pages.select("page_id", "host").where("page_id is not null and host is not null").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= sample).select("page_id").distinct())
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
@@ -387,13 +388,22 @@ def learn_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
         places = [p for p, n in found.items() if n * 2 > len(trees)]
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [sorted(template)], "places": [places]})
 
-    return pages.join(picked, "page_id", "left_semi").groupBy("host").applyInPandas(
+    # Most pages are not in the sample, and are left out before any are shuffled.
+    wanted = pages.sparkSession.sparkContext.broadcast(bitmap(picked, "page_id"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pa.array(marked(wanted.value, batch.column("page_id").to_numpy())))
+
+    sampled = pages.where("page_id is not null and host is not null").select("page_id", "host", "html").mapInArrow(
+        likely, "page_id long, host string, html string")
+    return sampled.join(picked, "page_id", "left_semi").groupBy("host").applyInPandas(
         learn, "host string, template array<long>, places array<long>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text."""
-    pages = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"))
     wrappers = stored(learn_wrappers(pages), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
