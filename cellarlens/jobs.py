@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.plans import (approx, catalog, collaborative, enforcement, evaluation, factors, features, feed, imports,
-                              integrity, neighbors, popularity, refresh, similar)
+from cellarlens.plans import (approx, audience, catalog, changes, collaborative, enforcement, evaluation, factors,
+                              features, feed, imports, integrity, neighbors, popularity, refresh, similar)
 from cellarlens.streaming import feed as stream_feed
 from cellarlens.streaming import uploads as stream_uploads
 
@@ -87,4 +87,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "enforce_schema": enforcement.enforce_schema,
     "refresh_recommendations": refresh.refresh_recommendations,
     "evaluate_recommenders": evaluation.evaluate_recommenders,
+    "recommend_for_every_user": audience.recommend_for_every_user,
+    "new_wines_for_users": audience.new_wines_for_users,
+    "import_change_log": changes.import_change_log,
 }
