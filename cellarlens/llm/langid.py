@@ -44,7 +44,7 @@ ROUNDS = 3
 UNSEEN = 0.01
 LONGEST_PIECE = 8
 #: Words that a worker remembers before it starts afresh.
-MEMORY = 300_000
+MEMORY = 150_000
 SIDE_BY_SIDE = 8192
 
 find_words = re.compile(r"[^\W\d_]+").findall
