@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarlens.plans import (approx, audience, catalog, changes, collaborative, enforcement, evaluation, factors,
                               features, feed, imports, integrity, neighbors, popularity, refresh, similar)
 from cellarlens.streaming import feed as stream_feed
+from cellarlens.streaming import popularity as stream_popularity
 from cellarlens.streaming import uploads as stream_uploads
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -82,7 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_dedup_feed": stream_feed.stream_dedup_feed,
     "stream_wine_stats": stream_feed.stream_wine_stats,
     "stream_daily_counts": stream_feed.stream_daily_counts,
-    "stream_popular_wines": stream_feed.stream_popular_wines,
+    "stream_popular_wines": stream_popularity.stream_popular_wines,
     "rating_history": feed.rating_history,
     "enforce_schema": enforcement.enforce_schema,
     "refresh_recommendations": refresh.refresh_recommendations,

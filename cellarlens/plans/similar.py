@@ -10,7 +10,7 @@ a list whose size depends on ``k`` only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens import session
@@ -102,18 +102,21 @@ def similarity_to_seed(wines: DataFrame, ratings: DataFrame, seed: DataFrame) ->
     """``wines`` with the ``similarity`` of their ratings to those of one seed.
 
     The seed itself and wines that share no rater with it have 0, unrated wines
-    null; a seed that is missing or unrated gives no rows. One pass over the
-    ratings: each pair gets the seed's value from the same rater (a rater has
-    at most one pair per wine), then one sum per wine gives its norm and its
-    product with the seed. That small table is kept, the ratings are not read again.
+    null; a seed that is missing or unrated gives no rows. Each pair gets the
+    seed's value from the same rater (a rater has at most one pair per wine),
+    then one sum per wine gives its norm and its product with the seed. The
+    seed's raters are few rows or many; Spark sends them to the ratings or
+    shuffles both by rater, as their measured size allows. The small table of
+    sums is kept, so the ratings are not read again.
     """
     session.ensure_checkpoint_dir(wines.sparkSession)
     seed_id = seed.select(F.min("seed_id")).scalar()
-    marked = P.rating_pairs(ratings).withColumn("_seed", F.when(F.col("wine_id") == seed_id, F.col("value")))
-    beside = marked.withColumn("_seed", F.max("_seed").over(Window.partitionBy("user_id")))
+    raters = P.rating_pairs(ratings.where(F.col("wine_id") == seed_id)).select("user_id", F.col("value").alias("_seed"))
+    beside = (P.rating_pairs(ratings).join(raters, "user_id", "left")
+              .withColumn("_is_seed", F.col("wine_id") == seed_id))
     sums = (beside.groupBy("wine_id")
             .agg(F.sum(F.col("value") * F.col("value")).alias("_sq"), F.sum(F.col("value") * F.col("_seed")).alias("_dot"),
-                 F.max(F.col("wine_id") == seed_id).alias("_is_seed")).checkpoint(eager=True))
+                 F.max("_is_seed").alias("_is_seed")).checkpoint(eager=True))
     seed_sq = sums.where("_is_seed").select(F.max("_sq")).scalar()
     cosine = F.coalesce(F.try_divide(F.col("_dot"), F.sqrt("_sq") * F.sqrt(seed_sq)), F.lit(0.0))
     return (wines.where(seed_sq.isNotNull()).join(sums, "wine_id", "left")

@@ -43,16 +43,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_attempt(df: DataFrame, base: str) -> str:
+def write_attempt(df: DataFrame, base: str, partition_by: str | None = None) -> str:
     """Write ``df`` as one attempt of the output at ``base`` and commit it.
 
     The rows go to a fresh ``attempt=<id>`` folder; only once that write
     has finished is an empty marker ``_committed/<id>`` created. A crashed
     attempt leaves an uncommitted folder that readers ignore, and a retry
     simply writes another attempt, so nothing is ever deleted or rewritten.
+    ``partition_by`` names a column to lay the rows out by.
     """
     attempt = uuid.uuid4().hex
-    df.write.parquet(f"{base}/attempt={attempt}")
+    df.write.parquet(f"{base}/attempt={attempt}", partitionBy=partition_by)
     fs, marker = _fs(df.sparkSession, f"{base}/_committed/{attempt}")
     fs.create(marker, False).close()
     return f"{base}/attempt={attempt}"
