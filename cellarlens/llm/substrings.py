@@ -1,9 +1,11 @@
 """Find and remove passages that an earlier document already has.
 
-A passage is a window of 13 consecutive words. Each shard holds an FM-index: a
-suffix array gives the Burrows-Wheeler transform, kept as a wavelet matrix, and
-backward search finds the interval of suffixes that begin with a window. A
-window that also begins in a document with a smaller ``doc_id`` is removed.
+A passage is a window of 13 consecutive words. Each shard holds a compressed
+FM-index: a wavelet matrix of the Burrows-Wheeler transform and every eighth place of
+the suffix array. The shard's texts run through it by backward search, which gives their
+matching statistics: how many words before each place also stand elsewhere. Where
+these reach 13, the interval of suffixes tells all documents with that window. A window
+that also begins in a document with a smaller ``doc_id`` is removed.
 
 Windows go to shards by anchor, the five-word group of the window with the
 smallest hash. Equal windows have equal anchors, so each window is searched in
@@ -12,8 +14,8 @@ same anchor travel as one region. Anchors that only one document has cannot
 hold a shared window; a bitmap of fixed size keeps most of them at home.
 
 A frequent phrase can be the anchor of more regions than one index should hold.
-Windows of such anchors travel one by one and are grouped by a hash of all
-their words, which spreads them over all tasks and keeps equal ones together.
+Windows of such anchors travel one by one, and a hash of all their words is
+their anchor instead, which spreads them over all shards and keeps equal ones together.
 
 Words are compared by 32-bit hashes, so two windows are taken for equal if
 all 13 hashes agree.
@@ -42,55 +44,98 @@ ANCHOR = 5
 REGIONS_PER_SHARD = 50_000
 
 
+class Bits:
+    """A row of bits that counts the ones before any place."""
+
+    def __init__(self, ones: np.ndarray):
+        self.packed = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
+        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.packed), dtype=np.int64)])
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return (self.packed[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+    def ones_before(self, places: np.ndarray) -> np.ndarray:
+        cell = places >> 6
+        inside = self.packed[cell] & ((np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1))
+        return self.before[cell] + np.bitwise_count(inside)
+
+
 class FMIndex:
-    """Backward search over many patterns at once in a text of symbols >= 1."""
-
-    def __init__(self, text: np.ndarray, depth: int = 16):
-        n = len(text)
-        rank, width = text.astype(np.int64), 1
-        order = np.argsort(rank, kind="stable")
-        while width < depth:  # order suffixes by their first `depth` symbols
-            later = np.zeros(n, np.int64)
-            later[:n - width] = rank[width:] + 1
-            key = rank * (int(rank.max()) + 2 + n) + later
+    """A compressed index of a text of symbols >= 1, searched backwards.
+
+    It keeps the Burrows-Wheeler transform as a wavelet matrix and the places of
+    every ``STEP``-th suffix of the text; the text and all other places follow
+    from these."""
+
+    STEP = 8
+
+    def __init__(self, text: np.ndarray):
+        text = np.append(text, 0).astype(np.int64)  # the end sorts before all symbols
+        n, size = len(text), int(text.max()) + 1
+        width = 62 // size.bit_length()
+        key = np.zeros(n, np.int64)
+        for i in range(width):  # sort by as many symbols as fit a number, then by twice as many
+            key <<= size.bit_length()
+            key[:max(0, n - i)] |= text[i:]
+        while True:
             order = np.argsort(key, kind="stable")
             fresh = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
+            if fresh[-1] == n - 1:
+                break
             rank = np.empty(n, np.int64)
             rank[order] = fresh
+            key = rank * (n + 1)
+            key[:n - width] += rank[width:] + 1
             width *= 2
-        self.suffixes = order
+        self.length = n
+        self.known = Bits(order % self.STEP == 0)
+        self.places = order[order % self.STEP == 0]
         row = text[order - 1]  # the Burrows-Wheeler transform
-        size = int(text.max()) + 1
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=size))])
         self.levels = []
         for bit in reversed(range(size.bit_length())):
             ones = (row >> bit & 1).astype(bool)
-            packed = np.packbits(np.pad(ones, (0, 64 - n % 64)), bitorder="little").view("<u8")
-            before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)])
-            self.levels.append((bit, packed, before, n - int(ones.sum())))
+            self.levels.append((bit, Bits(ones), n - int(ones.sum())))
             row = np.concatenate([row[~ones], row[ones]])
         self.begin = self._descend(np.arange(size), np.zeros(size, np.int64))
 
     def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        for bit, packed, before, zeros in self.levels:
-            cell = at >> 6
-            inside = packed[cell] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1))
-            ones = before[cell] + np.bitwise_count(inside)
+        for bit, level, zeros in self.levels:
+            ones = level.ones_before(at)
             at = np.where(symbols >> bit & 1, zeros + ones, at - ones)
         return at
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Interval of suffixes that begin with each pattern (one a row). A
-        pattern stops as soon as a single suffix is left for it."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes))
-        active = np.arange(len(patterns))
-        for column in patterns.T[::-1]:
-            symbols = column[active]
+    def matching_statistics(self, text: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+        """For each end in a ``text`` that the index holds: how many symbols before
+        it, up to ``longest``, also stand elsewhere, and the interval of suffixes
+        that begin with them."""
+        length = np.zeros(len(ends), np.int64)
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.length)
+        active = np.arange(len(ends))
+        for step in range(1, longest + 1):
+            symbols = text[ends[active] - step]
             base = self.smaller[symbols] - self.begin[symbols]
-            low[active] = base + self._descend(symbols, low[active])
-            high[active] = base + self._descend(symbols, high[active])
-            active = active[high[active] - low[active] > 1]
-        return low, high
+            lows, highs = (base + self._descend(symbols, side[active]) for side in (low, high))
+            more = highs - lows > 1
+            active = active[more]
+            low[active], high[active], length[active] = lows[more], highs[more], step
+        return length, low, high
+
+    def locate(self, rows: np.ndarray) -> np.ndarray:
+        """Where in the text the suffixes of these rows begin: each steps back
+        through the text to one whose place is kept."""
+        found, at, active = np.zeros(len(rows), np.int64), rows, np.arange(len(rows))
+        for step in range(self.STEP):
+            kept = self.known.at(at)
+            found[active[kept]] = self.places[self.known.ones_before(at[kept])] + step
+            at, active = at[~kept], active[~kept]
+            symbols = np.zeros(len(at), np.int64)
+            for bit, level, zeros in self.levels:
+                one, ones = level.at(at), level.ones_before(at)
+                symbols |= one.astype(np.int64) << bit
+                at = np.where(one, zeros + ones, at - ones)
+            at = at + self.smaller[symbols] - self.begin[symbols]
+        return found
 
 
 def anchored_regions(block: pa.RecordBatch, window: int = WINDOW) -> tuple[np.ndarray, ...]:
@@ -144,16 +189,17 @@ def first_documents(regions: pa.Table, window: int = WINDOW) -> pa.Table:
     windows = sizes - window + 1
     region = np.repeat(np.arange(len(sizes)), windows)
     place = np.arange(len(region)) - np.repeat(np.cumsum(windows) - windows, windows)
-    low, high = index.search(text[(starts[region] + place)[:, None] + np.arange(window)])
-    owner = regions.column("first").to_numpy()[np.searchsorted(ends, index.suffixes, "right").clip(max=len(ends) - 1)]
-    shared = high - low > 1
-    first = regions.column("first").to_numpy()[region]
+    length, low, high = index.matching_statistics(text, starts[region] + place + window, window)
+    owner = regions.column("first").to_numpy()
+    first = owner[region]
+    shared = length == window
     if shared.any():
-        lows, back = np.unique(low[shared], return_inverse=True)
-        highs = np.zeros(len(lows), np.int64)
-        highs[back] = high[shared]
-        edges = np.ravel([lows, highs], "F")
-        first[shared] = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), edges)[::2][back]
+        lows, one, back = np.unique(low[shared], return_index=True, return_inverse=True)
+        counts = high[shared][one] - lows
+        begins = np.cumsum(counts) - counts
+        rows = np.arange(counts.sum()) + np.repeat(lows - begins, counts)
+        holders = owner[np.searchsorted(ends, index.locate(rows), "right")]
+        first[shared] = np.minimum.reduceat(holders, begins)[back]
     copied = regions.column("most").to_numpy() > regions.column("first").to_numpy()
     keep = np.flatnonzero(copied | (np.bincount(region, weights=shared, minlength=len(sizes)) > 0))
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(windows)), pa.int32()), pa.array(first))
@@ -202,11 +248,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     distinct = stored(regions([]).groupBy("region", "anchor", "words").agg(*owners), "distinct_regions")
     shards = 1 + distinct.count() // REGIONS_PER_SHARD
     crowded = crowded_anchors(distinct, shards)
-    found = distinct.where(~F.col("anchor").isin(crowded)).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
-        lambda rows: first_documents(rows, window), "region long, firsts array<long>")
+    indexed = distinct.where(~F.col("anchor").isin(crowded))
     if crowded:
-        found = found.union(regions(crowded).where("anchor is null").groupBy("region").agg(*owners).where("first < most")
-                            .select("region", F.array("first")))
+        single = regions(crowded).where("anchor is null").groupBy("region", "words").agg(*owners)
+        indexed = indexed.unionByName(single.withColumn("anchor", F.col("region")))
+        shards *= window - ANCHOR + 1  # a region has at most as many windows
+    found = indexed.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
+        lambda rows: first_documents(rows, window), "region long, firsts array<long>")
     found = stored(found, "repeated_regions")
     earlier = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
     key = ["doc_id", "text_key"]

@@ -129,18 +129,21 @@ def test_rows_that_share_a_doc_id_lose_only_their_own_passages(spark):
         (0, 20, 0), (1, 20, 0), (2, 2, 0), (2, 60, 20), (2, 70, 0)]
 
 
-def test_backward_search_finds_every_occurrence():
+@pytest.mark.parametrize("symbols", [1, 4, 3000])
+def test_matching_statistics_equal_those_of_all_places(symbols):
     rng = np.random.default_rng(1)
-    text = np.append(rng.integers(2, 6, 500), 1)
+    text = np.append(rng.integers(2, 2 + symbols, 500), 1)
     index = substrings.FMIndex(text)
-    patterns = np.stack([text[i:i + 4] for i in range(490)])
-    low, high = index.search(patterns)
-    for pattern, a, b in zip(patterns, low, high):
-        places = [i for i in range(len(text) - 3) if (text[i:i + 4] == pattern).all()]
-        if b - a > 1:
-            assert sorted(index.suffixes[a:b]) == places
-        else:
-            assert len(places) == 1
+    ends = np.arange(6, len(text))
+    length, low, high = index.matching_statistics(text, ends, 6)
+    for end, found, a, b in zip(ends, length, low, high):
+        alike = [[i for i in range(len(text) - size + 1) if (text[i:i + size] == text[end - size:end]).all()]
+                 for size in range(1, 7)]
+        assert found == sum(len(places) > 1 for places in alike)
+        if found:
+            assert sorted(index.locate(np.arange(a, b))) == alike[found - 1]
+    assert sorted(index.locate(np.arange(len(text) + 1))) == list(range(len(text) + 1))
+
 
 
 @pytest.mark.parametrize("shard", [8192, 150])
