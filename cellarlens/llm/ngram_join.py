@@ -4,9 +4,9 @@ The Jaccard similarity of two texts is the number of word groups they share
 over the number that either has; a pair links at 0.8 or more. Candidates come
 from a forest of 24 prefix tries: in each tree a text has a signature of eight
 minimum hashes, and texts whose signatures begin alike meet. How much of them must
-agree is found for each table: a sample of texts is compared with all others by
-their whole signatures, and the matched prefix is shortened until all but one in
-10,000 of the pairs close to the threshold meet in some tree. If the sample has few
+agree is found for each table: all texts that meet with a short prefix are compared by
+their whole signatures, and the matched prefix is the longest with which all but one in
+10,000 of the pairs close to the threshold meet in some tree. If the table has few
 such pairs, the length follows from their probability to meet. All candidates are
 then compared exactly.
 
@@ -42,12 +42,13 @@ TREES = 24
 FULL_LENGTH = 8
 #: Texts of one bucket that a task compares with each other or another block.
 BLOCK = 500
-#: Texts whose pairs tell how long matched prefixes may be, pairs up to this far
-#: above the threshold, and the fewest of them to learn from.
-MEASURED = 200
+#: Pairs up to this far above the threshold tell how long matched prefixes may be,
+#: and the fewest of them to learn from.
 CLOSE = 0.1
 FEWEST = 30
 COLUMNS = 4096
+#: What a piece of work is known by: a bucket and two of its blocks.
+BUCKET = ["tree", "label", "low", "high"]
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: int = TREES) -> int:
@@ -60,26 +61,35 @@ def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: i
 
 
 def meeting_depths(signed: DataFrame, threshold: float, trees: int) -> np.ndarray:
-    """Pairs of a sample of texts with all texts, by the longest prefix that they
-    share in any tree. Only pairs close above the threshold count."""
-    chosen = [r["id"] for r in signed.select("id").orderBy(F.xxhash64("id"), "id").limit(MEASURED).collect()]
-    sample = signed.where(F.col("id").isin(chosen)).toPandas()
-    known = [np.frombuffer(s, np.uint32) for s in sample["signature"]]
+    """Pairs of texts by the longest prefix that they share in any tree. Only pairs
+    close above the threshold count.
+
+    All texts take part that share a prefix one value shorter than the threshold
+    calls for; of the pairs at the threshold, it misses next to none. A pair that
+    meets in several trees counts in the first."""
+    shortest = max(1, prefix_length(threshold, trees=trees) - 1)
+    members = bucket_members(signed.select("id", prefixes(shortest, trees).alias("labels")))
+    rows = (dealt_buckets(members).join(signed, "id")
+            .repartition(*BUCKET).sortWithinPartitions(*BUCKET, "id"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FULL_LENGTH + 1, np.int64)
-        for batch in batches:
-            ids = batch.column("id").to_numpy()
-            values = np.array([np.frombuffer(s, np.uint32) for s in batch.column("signature").to_pylist()])
-            for own, signature in zip(sample["id"], known) if len(ids) else ():
-                same = values == signature
+        for bucket in buckets_of(batches, BUCKET):
+            ids, first = np.unique(bucket.column("id").to_numpy(), return_index=True)
+            sides = bucket.column("side").to_numpy()[first]
+            tree = bucket.column("tree")[0].as_py()
+            values = np.array([np.frombuffer(s, np.uint32) for s in bucket.column("signature").take(pa.array(first)).to_pylist()])
+            for i in range(len(ids) - 1):
+                others = values[i + 1:] if sides.min() == sides.max() else values[i + 1:][sides[i + 1:] != sides[i]]
+                same = others == values[i]
                 alike = same.mean(1)
-                close = same[(alike >= threshold) & (alike < threshold + CLOSE) & (ids != own)]
-                depth = np.cumprod(close.reshape(-1, trees, FULL_LENGTH), axis=2).sum(2).max(1, initial=0)
+                close = same[(alike >= threshold) & (alike < threshold + CLOSE)].reshape(-1, trees, FULL_LENGTH)
+                depth = np.cumprod(close, axis=2).sum(2)
+                depth = depth[~(depth[:, :tree] >= shortest).any(1)].max(1, initial=0)
                 counts += np.bincount(depth, minlength=FULL_LENGTH + 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(FULL_LENGTH + 1), pa.int64()), pa.array(counts)], ["depth", "pairs"])
 
-    found = signed.mapInArrow(measure, "depth long, pairs long").groupBy("depth").agg(F.sum("pairs").alias("pairs"))
+    found = rows.mapInArrow(measure, "depth long, pairs long").groupBy("depth").agg(F.sum("pairs").alias("pairs"))
     depths = np.zeros(FULL_LENGTH + 1, np.int64)
     for r in found.collect():
         depths[r["depth"]] = r["pairs"]
@@ -140,6 +150,24 @@ def prefixes(length: int, trees: int) -> Column:
         F.substring("signature", tree * (4 * FULL_LENGTH) + 1, F.lit(4 * length))))
 
 
+def bucket_members(labelled: DataFrame) -> DataFrame:
+    """The texts (``id, labels``) that meet others in some tree, with the size of their bucket."""
+    places = labelled.select("id", F.posexplode("labels").alias("tree", "label"))
+    # buckets with the same members are one bucket, that of the first tree
+    buckets = (places.groupBy("tree", "label").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+               .where("size > 1").groupBy("size", "members").agg(F.min(F.struct("tree", "label")).alias("bucket")))
+    return stored(places.join(buckets.select("bucket.*", "size"), ["tree", "label"]), "bucket_members")
+
+
+def dealt_buckets(members: DataFrame) -> DataFrame:
+    """The members of each bucket, once for every pair of blocks that they belong to."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    side = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    spread = (members.select("*", side.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+              .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
+    return spread.select(*BUCKET, "side", "id")
+
+
 def compare_bucket(ids: np.ndarray, copies: np.ndarray, labels: np.ndarray, sides: np.ndarray, tree: int,
                    groups: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links among the texts of one bucket: the linked ids, the number of texts
@@ -184,11 +212,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS,
                                                F.first("signature").alias("signature")), "different_texts")
     length = matched_length(meeting_depths(texts.select("id", "signature"), threshold, trees), threshold, trees=trees)
     classes = stored(texts.select("words", "id", "copies", prefixes(length, trees).alias("labels")), "text_classes")
-    places = classes.select("id", F.posexplode("labels").alias("tree", "label"))
-    # buckets with the same members are one bucket, that of the first tree
-    buckets = (places.groupBy("tree", "label").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
-               .where("size > 1").groupBy("size", "members").agg(F.min(F.struct("tree", "label")).alias("bucket")))
-    members = stored(places.join(buckets.select("bucket.*", "size"), ["tree", "label"]), "bucket_members")
+    members = bucket_members(classes.select("id", "labels"))
     wanted = spark.sparkContext.broadcast(bitmap(members.select("id"), "id"))
 
     def group_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,16 +224,11 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS,
                 yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(sets, pa.binary())], ["id", "groups"])
 
     sets = stored(docs.where("doc_id is not null").mapInArrow(group_sets, "id long, groups binary"), "group_sets")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    side = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    spread = (members.select("*", side.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-              .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
-    key = ["tree", "label", "low", "high"]
-    rows = (spread.select(*key, "side", "id").join(sets, "id").join(classes.select("id", "copies", "labels"), "id")
-            .repartition(*key).sortWithinPartitions(*key, "id"))
+    rows = (dealt_buckets(members).join(sets, "id").join(classes.select("id", "copies", "labels"), "id")
+            .repartition(*BUCKET).sortWithinPartitions(*BUCKET, "id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in buckets_of(batches, key):
+        for bucket in buckets_of(batches, BUCKET):
             ids, first = np.unique(bucket.column("id").to_numpy(), return_index=True)
             if len(ids) > 1:
                 bucket = bucket.take(pa.array(first))

@@ -82,6 +82,20 @@ def test_matched_prefixes_differ_between_tables(spark):
     assert lengths[0] > lengths[1]
 
 
+def test_all_similar_texts_are_measured(spark, monkeypatch):
+    """Every pair counts once, however many texts there are and however a bucket is cut."""
+    docs = spark.createDataFrame([(40 * copy + i, " ".join(f"{word}c{copy}" for word in text.split()))
+                                  for copy in range(12) for i, text, *_ in edited_copies(300, 2)], "doc_id long, text string")
+    signed = ngram_join.signatures(docs).select(F.col("doc_id").alias("id"), "signature").cache()
+    values = [np.frombuffer(r["signature"], np.uint32) for r in signed.orderBy("id").collect()]
+    alike = np.array([[(a == b).mean() for b in values] for a in values])
+    close = int(np.triu((alike >= 0.8) & (alike < 0.9), 1).sum())
+    assert close > 1000
+    for block in (500, 16):
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        assert ngram_join.meeting_depths(signed, 0.8, 24).sum() == close
+
+
 def assert_passages_equal_those_of_all_windows(spark, texts: dict[int, str | None]) -> dict:
     first: dict[tuple, int] = {}
     words = {i: (texts[i] or "").split() for i in sorted(texts)}
